@@ -56,3 +56,134 @@ def header_clock_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def file_index_gaps(spark: SparkSession, root: str) -> DataFrame:
     return R.file_index_gaps(FleetTables(spark, root).recording_files)
+
+
+from signalframe.operators import audit as A  # noqa: E402
+from signalframe.operators import catalog as C  # noqa: E402
+
+
+def infer_channel_types(spark: SparkSession, root: str) -> DataFrame:
+    return C.infer_channel_types(FleetTables(spark, root).channels)
+
+
+def resolve_conversions(spark: SparkSession, root: str) -> DataFrame:
+    return C.resolve_conversions(FleetTables(spark, root).channels)
+
+
+def resolve_column_names(spark: SparkSession, root: str) -> DataFrame:
+    return C.resolve_column_names(FleetTables(spark, root).channels)
+
+
+def channel_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.channel_counts(t.recordings, t.channels)
+
+
+def channel_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.channel_catalog(t.recordings, t.channels, t.samples)
+
+
+def empty_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.empty_channels(t.recordings, t.channels, t.samples)
+
+
+def type_report(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.type_report(t.recordings, t.channels, t.signal_lists)
+
+
+def widest_channel_types(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.widest_channel_types(t.recordings, t.channels)
+
+
+def type_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.type_drift_report(t.recordings, t.channels)
+
+
+def fleet_channel_usage(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.fleet_channel_usage(t.recording_files, t.recordings, t.channels)
+
+
+def label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.label_conflicts(t.recordings, t.value_labels)
+
+
+def channel_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return C.channel_diff(t.recording_files, t.recordings, t.channels)
+
+
+def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return A.signal_coverage(t.recordings, t.channels, t.signal_lists)
+
+
+def present_signals(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return A.present_signals(t.recordings, t.channels, t.signal_lists)
+
+
+def missing_signals(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return A.missing_signals(t.recordings, t.channels, t.signal_lists)
+
+
+def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return A.column_drift_report(t.recordings, t.channels, t.signal_lists)
+
+
+from signalframe.operators import samples as S  # noqa: E402
+
+
+def select_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.select_channels(t.samples, t.signal_lists)
+
+
+def drop_invalid_samples(spark: SparkSession, root: str) -> DataFrame:
+    return S.drop_invalid_samples(FleetTables(spark, root).samples)
+
+
+def dedupe_samples(spark: SparkSession, root: str) -> DataFrame:
+    return S.dedupe_samples(FleetTables(spark, root).samples)
+
+
+def decode_text(spark: SparkSession, root: str) -> DataFrame:
+    return S.decode_text(FleetTables(spark, root).samples)
+
+
+def apply_linear(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.apply_linear(t.channels, t.samples)
+
+
+def apply_value_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.apply_value_labels(t.channels, t.value_labels, t.samples)
+
+
+def split_text_numeric(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.split_text_numeric(t.channels, t.samples)
+
+
+def calibrate_samples(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.calibrate_samples(t.recordings, t.channels, t.value_labels, t.samples)
+
+
+def master_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.master_timeline(t.recordings, t.samples)
+
+
+def absolute_time(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return S.absolute_time(t.recordings, t.samples)
