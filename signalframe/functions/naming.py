@@ -65,13 +65,14 @@ def vehicle_id(name) -> Column:
 
 
 def name_time(name) -> Column:
-    """Tokens 4 and 5 read as 'yyyy-MM-dd HH-mm-ss' in the session time zone.
+    """Tokens 4 and 5 read as 'yyyy-MM-dd HH-mm-ss' in UTC.
 
-    Null when either token is missing or the text does not match exactly.
+    Null when either token is missing or the text does not match exactly. An
+    explicit '+0000' offset makes the result independent of the session zone.
     """
     tokens = name_tokens(name)
-    text = F.concat(F.get(tokens, 3), F.lit(" "), F.get(tokens, 4))
-    return F.try_to_timestamp(text, F.lit(NAME_TIME_PATTERN))
+    text = F.concat(F.get(tokens, 3), F.lit(" "), F.get(tokens, 4), F.lit(" +0000"))
+    return F.try_to_timestamp(text, F.lit(NAME_TIME_PATTERN + " xx"))
 
 
 def output_name(name) -> Column:
@@ -99,6 +100,17 @@ def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    days = floor_div(F.unix_micros(_col(ts)), 86_400_000_000)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def format_utc(ts, pattern: str, session_zone: str) -> Column:
+    """A timestamp formatted as its UTC wall-clock time."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), session_zone), pattern)
+
+
 def epoch_seconds(ts) -> Column:
     """A timestamp as fractional seconds since the epoch (double)."""
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)

@@ -33,6 +33,10 @@ files_parsed AS (
 )"""
 
 
+def _session_zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def with_base_name(files: DataFrame) -> DataFrame:
     return files.withColumn("base_name", N.base_name("path"))
 
@@ -166,7 +170,7 @@ def recording_lineage_id(files: DataFrame, recordings: DataFrame) -> DataFrame:
         F.concat_ws(
             " ",
             F.col("car_name"),
-            F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+            N.format_utc("start_time", "yyyy-MM-dd HH:mm:ss.SSSSSS", _session_zone(recordings)),
             F.col("base_name"),
         ).alias("lineage_id"),
     )

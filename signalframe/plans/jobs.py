@@ -187,3 +187,94 @@ def master_timeline(spark: SparkSession, root: str) -> DataFrame:
 def absolute_time(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables(spark, root)
     return S.absolute_time(t.recordings, t.samples)
+
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from signalframe.operators import stats as ST  # noqa: E402
+from signalframe.operators.signals import signal_names  # noqa: E402
+
+
+def _calibrated(t: FleetTables, names: list[str] | None) -> DataFrame:
+    """Calibrated rows of the named signals; filtering happens at the scan."""
+    if names is None:
+        return S.calibrate_samples(t.recordings, t.channels, t.value_labels, t.samples)
+    keep = F.col("channel").isin(names)
+    return S.calibrate_samples(t.recordings, t.channels.where(keep), t.value_labels.where(keep), t.samples.where(keep))
+
+
+def _allowlisted(t: FleetTables) -> DataFrame:
+    names = signal_names(t.signal_lists, "allowlist")
+    if names is None:
+        return ST.keep_allowlisted(_calibrated(t, None), t.signal_lists)
+    return _calibrated(t, names)
+
+
+def duplicate_timestamp_report(spark: SparkSession, root: str) -> DataFrame:
+    return ST.duplicate_timestamp_report(FleetTables(spark, root).samples)
+
+
+def invalid_sample_rates(spark: SparkSession, root: str) -> DataFrame:
+    return ST.invalid_sample_rates(FleetTables(spark, root).samples)
+
+
+def top_channels_by_samples(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return ST.top_channels_by_samples(FleetTables(spark, root).samples, k)
+
+
+def recording_durations(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.recording_durations(t.recordings, t.channels, t.samples)
+
+
+def vehicle_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.vehicle_monthly_summary(t.recording_files, t.recordings, t.samples)
+
+
+def sampling_rates(spark: SparkSession, root: str) -> DataFrame:
+    return ST.sampling_rates(FleetTables(spark, root).samples)
+
+
+def signal_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ST.signal_gaps(FleetTables(spark, root).samples)
+
+
+def signal_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return ST.signal_statistics(_allowlisted(FleetTables(spark, root)))
+
+
+def signal_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ST.signal_quantiles_approx(_allowlisted(FleetTables(spark, root)))
+
+
+def resample_fixed_grid(spark: SparkSession, root: str) -> DataFrame:
+    return ST.resample_fixed_grid(_allowlisted(FleetTables(spark, root)))
+
+
+def timeline_points_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.timeline_points_approx(t.recording_files, t.recordings, t.samples)
+
+
+def distance_travelled(spark: SparkSession, root: str) -> DataFrame:
+    return ST.distance_travelled(_calibrated(FleetTables(spark, root), ["VehicleSpeed"]))
+
+
+def gnss_asof_speed(spark: SparkSession, root: str) -> DataFrame:
+    return ST.gnss_asof_speed(_calibrated(FleetTables(spark, root), ["VehicleSpeed", "GnssLatitude", "GnssLongitude"]))
+
+
+def state_intervals(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.state_intervals(t.channels, t.value_labels, t.samples)
+
+
+def recording_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.recording_overlaps(t.recording_files, t.recordings, t.samples)
+
+
+def trip_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return ST.trip_sessions(t.recording_files, t.recordings, t.samples)
