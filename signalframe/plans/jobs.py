@@ -278,3 +278,46 @@ def recording_overlaps(spark: SparkSession, root: str) -> DataFrame:
 def trip_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables(spark, root)
     return ST.trip_sessions(t.recording_files, t.recordings, t.samples)
+
+
+from signalframe.operators import align as AL  # noqa: E402
+
+
+def attach_metadata(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.attach_metadata(t.recording_files, t.recordings, t.samples)
+
+
+def preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.preview(t.recording_files, t.recordings, t.samples, n)
+
+
+def align_to_anchor(spark: SparkSession, root: str, anchor: str | None = None) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.align_to_anchor(t.recordings, t.channels, t.value_labels, t.samples, anchor)
+
+
+def fill_previous(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.fill_previous(_allowlisted(t), S.master_timeline(t.recordings, t.samples))
+
+
+def fill_linear(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.fill_linear(_allowlisted(t), S.master_timeline(t.recordings, t.samples))
+
+
+def column_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.column_counts(t.recordings, t.channels, t.value_labels, t.samples)
+
+
+def schema_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.schema_diff(t.recordings, t.channels, t.value_labels, t.samples)
+
+
+def align_signals(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return AL.align_signals(t.recording_files, t.recordings, t.channels, t.value_labels, t.samples)
