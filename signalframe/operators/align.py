@@ -478,8 +478,11 @@ def wide_frame(
         if not names:
             continue
         kind = "text" if spark_type == "string" else "num"
-        rows = cells.where(F.col("kind") == kind).select("file_id", "t", "target", value.alias("v")).where(
-            F.col("v").isNotNull() & F.col("target").isin(names)
+        mine = (F.col("kind") == kind) & F.col("target").isin(names)
+        rows = (
+            cells.where(mine)
+            .select("file_id", "t", "target", F.when(mine, value).alias("v"))
+            .where(F.col("v").isNotNull())
         )
         pivoted = rows.groupBy("file_id", "t").pivot("target", names).agg(F.first("v"))
         out = out.join(pivoted, ["file_id", "t"], "left")
