@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -320,6 +321,29 @@ def channel_columns(recordings: DataFrame, channels: DataFrame, value_labels: Da
     )
 
 
+def recording_columns(recordings: DataFrame, channels: DataFrame, value_labels: DataFrame,
+                      samples: DataFrame) -> DataFrame:
+    """``channel_columns`` with names made unique per recording and an order.
+
+    Channel names that differ only in case get '__k' suffixes (see
+    ``resolve_column_names``); a text column follows its channel's name.
+    Rows: file_id, channel, target, column_type, source, position.
+    """
+    from signalframe.operators.catalog import distinct_channels, resolve_column_names
+
+    names = resolve_column_names(channels)
+    ordinals = distinct_channels(channels).select("file_id", "channel", "ordinal")
+    cols = channel_columns(recordings, channels, value_labels, samples)
+    is_text_name = F.col("column_name") != F.col("channel")
+    target = F.when(is_text_name, F.concat(F.col("column_name_base"), F.lit("__text"))).otherwise(F.col("column_name_base"))
+    return (
+        cols.join(names.withColumnRenamed("column_name", "column_name_base"), ["file_id", "channel"])
+        .join(ordinals, ["file_id", "channel"])
+        .select("file_id", "channel", target.alias("target"), "column_type", "source",
+                F.struct("ordinal", "channel", is_text_name.alias("text")).alias("position"))
+    )
+
+
 def column_counts(recordings: DataFrame, channels: DataFrame, value_labels: DataFrame, samples: DataFrame) -> DataFrame:
     """Signal columns and all columns of each decoded recording's staged file."""
     cols = channel_columns(recordings, channels, value_labels, samples)
@@ -430,7 +454,7 @@ def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
     if renamed:
         lookup = F.create_map(*[x for k, v in renamed.items() for x in (F.lit(k), F.lit(v))])
         target = F.coalesce(lookup[F.col("logical")], F.col("logical"))
-    mapping = routed.select("file_id", "channel", "kind", target.alias("target"))
+    mapping = routed.select("file_id", "channel", "kind", target.alias("target")).persist(StorageLevel.MEMORY_AND_DISK)
     return schema, mapping
 
 
@@ -460,18 +484,17 @@ def _wide_values() -> dict[str, Column]:
     }
 
 
-def wide_frame(
-    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame
-) -> DataFrame:
-    """One row per timeline point and one column per schema entry.
+# Largest number of signal columns a group of recordings shares in one pivot.
+WIDTH_BUDGET = 512
 
-    ``calibrated`` is the physical long table, ``timeline`` the distinct
-    (file_id, t) to keep (every point, even with only null signals). There is
-    one pivot per output type, each with a single aggregate, so pivot output
-    columns already have their final names and types; all pivots are grouped
-    by (file_id, t) like the timeline, so joining them needs no new shuffle.
+
+def _pivot_types(cells: DataFrame, timeline: DataFrame, schema: list[WideColumn]) -> DataFrame:
+    """Spread cells into one column per schema entry, one pivot per output type.
+
+    Each pivot has a single aggregate, so its output columns already carry
+    their final names and types; all pivots are grouped by (file_id, t) like
+    the timeline, so joining them needs no new shuffle.
     """
-    cells = calibrated.join(mapping, ["file_id", "channel"])
     out = timeline.select("file_id", "t")
     for spark_type, value in _wide_values().items():
         names = [c.name for c in schema if c.type == spark_type]
@@ -489,6 +512,86 @@ def wide_frame(
     return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
 
 
+def schema_classes(mapping: DataFrame, timeline: DataFrame, budget: int = WIDTH_BUDGET):
+    """Group recordings into classes whose union of columns stays within a budget.
+
+    Recordings with the same set of columns share a signature; the distinct
+    sets are schema-sized, so they are collected and packed greedily, widest
+    first. A set wider than the budget forms a class of its own. Returns the
+    classes (sets of column names) and a per-recording table (file_id, class_id).
+    """
+    per_file = (
+        timeline.select("file_id").distinct()
+        .join(mapping.groupBy("file_id").agg(F.sort_array(F.collect_set("target")).alias("names")), "file_id", "left")
+        .select("file_id", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
+        .withColumn("signature", F.sha2(F.concat_ws("\u0001", "names"), 256))
+    )
+    sets = per_file.groupBy("signature").agg(F.first("names").alias("names")).collect()
+    classes: list[set[str]] = []
+    assignment = []
+    for row in sorted(sets, key=lambda r: (-len(r["names"]), r["signature"])):
+        names = set(row["names"])
+        for k, members in enumerate(classes):
+            if len(members | names) <= budget:
+                members |= names
+                assignment.append((row["signature"], k))
+                break
+        else:
+            classes.append(set(names))
+            assignment.append((row["signature"], len(classes) - 1))
+    spark = mapping.sparkSession
+    table = spark.createDataFrame(assignment, "signature string, class_id int")
+    return classes, per_file.join(table, "signature").select("file_id", "class_id")
+
+
+def wide_frames(
+    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
+    budget: int = WIDTH_BUDGET,
+) -> list[tuple[list[WideColumn], DataFrame]]:
+    """Wide frames, one per class of recordings with similar columns.
+
+    A pivot's aggregation buffer is as wide as its schema for every timeline
+    point, so recordings are pivoted in classes (see ``schema_classes``):
+    a recording with thousands of channels does not widen the rows of the
+    narrow ones. Names and types come from the fleet-wide ``schema``.
+    """
+    timeline = timeline.persist(StorageLevel.MEMORY_AND_DISK)
+    classes, file_classes = schema_classes(mapping, timeline, budget)
+    file_classes = file_classes.persist(StorageLevel.MEMORY_AND_DISK)
+    cells = (
+        calibrated.join(mapping, ["file_id", "channel"])
+        .join(file_classes, "file_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    points = timeline.join(file_classes, "file_id")
+    frames = []
+    for k, names in enumerate(classes):
+        class_schema = [c for c in schema if c.name in names]
+        frames.append((
+            class_schema,
+            _pivot_types(cells.where(F.col("class_id") == k), points.where(F.col("class_id") == k), class_schema),
+        ))
+    return frames
+
+
+def wide_frame(
+    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
+    budget: int = WIDTH_BUDGET,
+) -> DataFrame:
+    """One row per timeline point and one column per schema entry.
+
+    ``calibrated`` is the physical long table, ``timeline`` the distinct
+    (file_id, t) to keep (every point, even with only null signals). The
+    classes of ``wide_frames`` are unioned by name; columns a class lacks are
+    null.
+    """
+    frames = wide_frames(calibrated, timeline, schema, mapping, budget)
+    out = frames[0][1]
+    for _, frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
+
+
 def align_signals(
     files: DataFrame, recordings: DataFrame, channels: DataFrame, value_labels: DataFrame, samples: DataFrame
 ) -> DataFrame:
