@@ -307,7 +307,7 @@ def timeline_points_approx(files: DataFrame, recordings: DataFrame, samples: Dat
     sketches = (
         samples.join(ok, "file_id", "left_semi")
         .groupBy("file_id")
-        .agg(F.hll_sketch_agg(F.xxhash64("t"), HLL_LG_CONFIG_K).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.xxhash64("file_id", "t"), HLL_LG_CONFIG_K).alias("sketch"))
     )
     return (
         sketches.join(file_names(files).select("file_id", "vin"), "file_id", "left")
