@@ -9,8 +9,15 @@ notebook calls; the work itself lives in ``signalframe.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.operators import recordings as R
+from signalframe.operators import audit as A
+from signalframe.operators import catalog as C
+from signalframe.operators import samples as S
+from signalframe.operators import stats as ST
+from signalframe.operators.signals import signal_names
+from signalframe.operators import align as AL
 from signalframe.sources.tables import FleetTables
 
 
@@ -58,10 +65,6 @@ def file_index_gaps(spark: SparkSession, root: str) -> DataFrame:
     return R.file_index_gaps(FleetTables(spark, root).recording_files)
 
 
-from signalframe.operators import audit as A  # noqa: E402
-from signalframe.operators import catalog as C  # noqa: E402
-
-
 def infer_channel_types(spark: SparkSession, root: str) -> DataFrame:
     return C.infer_channel_types(FleetTables(spark, root).channels)
 
@@ -139,9 +142,6 @@ def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return A.column_drift_report(t.recordings, t.channels, t.signal_lists)
 
 
-from signalframe.operators import samples as S  # noqa: E402
-
-
 def select_channels(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables(spark, root)
     return S.select_channels(t.samples, t.signal_lists)
@@ -189,12 +189,6 @@ def absolute_time(spark: SparkSession, root: str) -> DataFrame:
     return S.absolute_time(t.recordings, t.samples)
 
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from signalframe.operators import stats as ST  # noqa: E402
-from signalframe.operators.signals import signal_names  # noqa: E402
-
-
 def _calibrated(t: FleetTables, names: list[str] | None) -> DataFrame:
     """Calibrated rows of the named signals; filtering happens at the scan."""
     if names is None:
@@ -280,9 +274,6 @@ def trip_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ST.trip_sessions(t.recording_files, t.recordings, t.samples)
 
 
-from signalframe.operators import align as AL  # noqa: E402
-
-
 def attach_metadata(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables(spark, root)
     return AL.attach_metadata(t.recording_files, t.recordings, t.samples)
