@@ -3,9 +3,9 @@
 Texts are split into words with their positions. The words are shuffled so that
 every distinct word meets in one task and is encoded once. Its ids return to the
 documents, which are put together again by position. To keep the shuffle small,
-documents travel in chunks: a chunk has each of its distinct words once, and its
-positions are compressed references to them. A very frequent word is therefore
-one small row per chunk, never one row per occurrence.
+documents travel in chunks: a chunk has each of its distinct words once, in buckets
+by the words' hashes, and its positions are compressed references to them. A very
+frequent word is therefore one entry per chunk, never one per occurrence.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,18 @@ def _unpack(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, count).T.copy().view("<u4").ravel()
 
 
+def _to_bytes(**columns: pa.Array) -> bytes:
+    """Columns of equal length as one compressed value."""
+    batch, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(data: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+
+
 def encode_documents(
     docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
@@ -51,94 +63,88 @@ def encode_documents(
     same order. A chunk ends after ``chunk_chars`` characters, or with the one
     longer text that it holds, which bounds what a task keeps in memory.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(Path(ranks).read_bytes())
+    spark = docs.sparkSession
+    shipped = spark.sparkContext.broadcast(Path(ranks).read_bytes())
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = rows.schema["id"].dataType
-    fields = T.StructType(
-        [
-            T.StructField("chunk", T.LongType()),
-            T.StructField("word", T.StringType()),
-            T.StructField("code", T.IntegerType()),
-            T.StructField("word_ids", T.BinaryType()),
-            T.StructField("doc_ids", T.ArrayType(id_type)),
-            T.StructField("doc_words", T.ArrayType(T.IntegerType())),
-            T.StructField("positions", T.BinaryType()),
-        ]
-    )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = vocabulary(shipped.value).words
-        chunk, schema = TaskContext.get().partitionId() << 32, None
-        seen: dict[str, int] = {}
-        ids, counts, codes, chars = [], [], [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal chunk, ids, counts, codes, chars
-            if not ids:
-                return
+        chunk, seen, chars = TaskContext.get().partitionId() << 32, {}, 0
+        ids, counts, codes = [], [], []
+
+        def chunk_rows() -> pa.RecordBatch:
             flat = np.concatenate(codes)
             by_use = np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")
             rank = np.empty(len(seen), np.int64)
             rank[by_use] = np.arange(len(seen))
-            yield batch_of(
-                schema, 1, chunk=[chunk], doc_ids=[ids], doc_words=[counts], positions=[_pack(rank[flat])]
+            words = np.array([*seen, ""], object)[:-1]
+            home = pd.util.hash_array(words, categorize=False) % buckets if len(words) else np.array([], int)
+            order = np.argsort(home, kind="stable")
+            cuts = np.searchsorted(home[order], np.arange(buckets + 1))
+            parts = [(int(k), order[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            return pa.RecordBatch.from_pydict(
+                {
+                    "bucket": pa.array([chunk % buckets, *(k for k, _ in parts)], pa.int32()),
+                    "chunk": pa.array([chunk] * (1 + len(parts)), pa.int64()),
+                    "content": [
+                        _to_bytes(id=pa.concat_arrays(ids), words=pa.array(counts, pa.int64())),
+                        *(_to_bytes(code=pa.array(rank[x], pa.int32()), word=pa.array(words[x], pa.string())) for _, x in parts),
+                    ],
+                    "positions": pa.array([_pack(rank[flat]), *[None] * len(parts)], pa.binary()),
+                }
             )
-            words = list(seen)
-            for start in range(0, len(words), 1 << 16):
-                part = words[start : start + (1 << 16)]
-                yield batch_of(
-                    schema, len(part), chunk=[chunk] * len(part), word=part, code=rank[start : start + len(part)]
-                )
-            seen.clear()
-            ids, counts, codes, chars, chunk = [], [], [], 0, chunk + 1
 
         for batch in batches:
-            schema = schema or wire_schema(batch.schema.field("id").type)
-            for key, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            for row, text in enumerate(batch["text"]):
                 text = text.as_py()
-                if chars and chars + len(text) > chunk_chars:
-                    yield from flush()
+                if ids and chars + len(text) > chunk_chars:
+                    yield chunk_rows()
+                    seen, ids, counts, codes, chars, chunk = {}, [], [], [], 0, chunk + 1
                 words = words_of(text)
                 for word in words:
                     if word not in seen:
                         seen[word] = len(seen)
                 codes.append(np.fromiter(map(seen.__getitem__, words), np.uint32, len(words)))
-                ids.append(key)
+                ids.append(batch["id"].slice(row, 1))
                 counts.append(len(words))
                 chars += len(text)
-        yield from flush()
+        if ids:
+            yield chunk_rows()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_word, known = vocabulary(shipped.value).encode_word, {}
         for batch in batches:
             found = []
-            for word in batch["word"].to_pylist():
-                if word is not None and word not in known:
-                    known[word] = np.array(encode_word(word), "<u4").tobytes()
-                found.append(known.get(word))
-            place = batch.schema.get_field_index("word_ids")
-            yield batch.set_column(place, "word_ids", pa.array(found, pa.binary())).drop_columns(["word"])
+            for content, positions in zip(batch["content"], batch["positions"], strict=True):
+                if positions.is_valid:
+                    found.append(content.as_py())
+                    continue
+                part = _from_bytes(content)
+                words = part["word"].to_pylist()
+                for word in words:
+                    if word not in known:
+                        known[word] = encode_word(word)
+                ids = pa.array(map(known.__getitem__, words), pa.list_(pa.int32()))
+                found.append(_to_bytes(code=part["code"], ids=ids))
+            yield batch.set_column(2, "content", pa.array(found, pa.binary()))
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, ids, doc_ids, doc_words, positions = [], [], None, None, b""
+        codes, ids = [np.array([], np.int32)], [pa.array([], pa.list_(pa.int32()))]
         for batch in batches:
-            is_word = batch["code"].is_valid()
-            words = batch.filter(is_word)
-            codes.append(words["code"].to_numpy(zero_copy_only=False))
-            ids.append(words["word_ids"])
-            for row in batch.filter(pc.invert(is_word)).to_pylist():
-                positions = row["positions"]
-                doc_words = np.array(row["doc_words"], np.int64)
-                doc_ids = pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type)
-        code = np.concatenate(codes)
-        joined = pa.concat_arrays(ids) if ids else pa.array([], pa.binary())
-        found = np.frombuffer(b"".join(x.as_py() for x in joined), "<u4")
-        lengths = np.zeros(len(code), np.int64)
-        sizes = pc.binary_length(joined).to_numpy(zero_copy_only=False) // 4
-        lengths[code] = sizes
-        starts = np.zeros(len(code), np.int64)
-        starts[code] = np.cumsum(sizes) - sizes
-        where, ends = _unpack(positions, int(doc_words.sum())), np.cumsum(doc_words)
+            for content, positions in zip(batch["content"], batch["positions"], strict=True):
+                part = _from_bytes(content)
+                if positions.is_valid:
+                    docs_of, packed = part, positions.as_py()
+                else:
+                    codes.append(part["code"].to_numpy())
+                    ids.append(part["ids"])
+        code, joined = np.concatenate(codes), pa.concat_arrays(ids)
+        found, sizes = joined.flatten().to_numpy(), joined.value_lengths().to_numpy()
+        starts, lengths = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
+        starts[code], lengths[code] = np.cumsum(sizes) - sizes, sizes
+        doc_words = docs_of["words"].to_numpy()
+        where, ends = _unpack(packed, int(doc_words.sum())), np.cumsum(doc_words)
         first = 0
         while first < len(doc_words):
             begin = ends[first] - doc_words[first]
@@ -148,54 +154,22 @@ def encode_documents(
             upto = np.concatenate([[0], np.cumsum(n)])
             tokens = found[np.repeat(starts[here] - upto[:-1], n) + np.arange(upto[-1])]
             offsets = upto[np.concatenate([[0], ends[first:last] - begin])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    doc_ids.slice(first, last - first),
-                    pa.array(np.diff(offsets), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.astype(np.int32))),
-                ],
-                names=[id_col, "n_tokens", "ids"],
+            yield pa.RecordBatch.from_pydict(
+                {
+                    id_col: docs_of["id"].slice(first, last - first),
+                    "n_tokens": pa.array(np.diff(offsets), pa.int64()),
+                    "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32())),
+                }
             )
             first = last
 
-    result = T.StructType(
-        [
-            T.StructField(id_col, id_type),
-            T.StructField("n_tokens", T.LongType()),
-            T.StructField("ids", T.ArrayType(T.IntegerType())),
-        ]
-    )
-    encoded = (
-        rows.mapInArrow(split, fields)
-        .repartition(F.coalesce("word", F.col("chunk").cast("string")))
-        .mapInArrow(encode, T.StructType([f for f in fields if f.name != "word"]))
-    )
+    wire = "bucket int, chunk long, content binary, positions binary"
+    id_field = T.StructField(id_col, rows.schema["id"].dataType)
+    result = T.StructType([id_field, *T.StructType.fromDDL("n_tokens long, ids array<int>")])
+    encoded = rows.mapInArrow(split, wire).repartitionById(buckets, F.col("bucket")).mapInArrow(encode, wire)
     return encoded.groupBy("chunk").applyInArrow(reassemble, result)
 
 
-def wire_schema(id_type: pa.DataType) -> pa.Schema:
-    """Columns that chunks and their words share on the way."""
-    return pa.schema(
-        [
-            ("chunk", pa.int64()),
-            ("word", pa.string()),
-            ("code", pa.int32()),
-            ("word_ids", pa.binary()),
-            ("doc_ids", pa.list_(id_type)),
-            ("doc_words", pa.list_(pa.int32())),
-            ("positions", pa.binary()),
-        ]
-    )
-
-
-def batch_of(schema: pa.Schema, rows: int, **columns) -> pa.RecordBatch:
-    """A record batch with the given columns; the others are null."""
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in schema],
-        schema=schema,
-    )
-
-
 def _decoded(batch: pa.RecordBatch, words) -> tuple[np.ndarray, np.ndarray, memoryview]:
     """Ids of a batch, the byte offset at which each row's text starts, and all bytes."""
     ids = batch["ids"].flatten()
