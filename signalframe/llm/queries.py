@@ -6,9 +6,20 @@ Every function takes (spark, folder) and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.llm.byte_bpe import digest_round_trip, encode_documents
+from signalframe.llm.exact_topk import top_k
+from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.tokenizer import rank_file
+from signalframe.llm.url_filter import filter_urls
+
+URL_RULES = (
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +29,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again and digest both sides."""
     return digest_round_trip(encode_documents(_table(spark, folder, "documents"), rank_file()), rank_file())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3 : 1 : 2, takes from each document."""
+    return mix_sources(_table(spark, folder, "documents"))
