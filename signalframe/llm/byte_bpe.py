@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from signalframe.llm.tokenizer import vocabulary
 
-CHUNK_CHARS = 24 << 20
+CHUNK_CHARS = 32 << 20
 BLOCK_WORDS = 1 << 19
 
 
@@ -35,7 +35,7 @@ def _pack(codes: np.ndarray) -> bytes:
 
 
 def _unpack(data: bytes, count: int) -> np.ndarray:
-    planes = pa.decompress(data, 4 * count, "zstd", asbytes=True)
+    planes = pa.decompress(data, 4 * int(count), "zstd", asbytes=True)
     return np.frombuffer(planes, np.uint8).reshape(4, count).T.copy().view("<u4").ravel()
 
 
@@ -78,20 +78,19 @@ def encode_documents(
             by_use = np.argsort(-np.bincount(flat, minlength=len(seen)), kind="stable")
             rank = np.empty(len(seen), np.int64)
             rank[by_use] = np.arange(len(seen))
-            words = np.array([*seen, ""], object)[:-1]
+            words = np.array([*seen, ""], object)[by_use]
             home = pd.util.hash_array(words, categorize=False) % buckets if len(words) else np.array([], int)
             order = np.argsort(home, kind="stable")
             cuts = np.searchsorted(home[order], np.arange(buckets + 1))
-            parts = [(int(k), order[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            parts = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            documents = _to_bytes(id=pa.concat_arrays(ids), words=pa.array(counts, pa.int64()))
             return pa.RecordBatch.from_pydict(
                 {
                     "bucket": pa.array([chunk % buckets, *(k for k, _ in parts)], pa.int32()),
                     "chunk": pa.array([chunk] * (1 + len(parts)), pa.int64()),
-                    "content": [
-                        _to_bytes(id=pa.concat_arrays(ids), words=pa.array(counts, pa.int64())),
-                        *(_to_bytes(code=pa.array(rank[x], pa.int32()), word=pa.array(words[x], pa.string())) for _, x in parts),
-                    ],
+                    "content": [documents, *(_to_bytes(word=pa.array(words[x], pa.string())) for _, x in parts)],
                     "positions": pa.array([_pack(rank[flat]), *[None] * len(parts)], pa.binary()),
+                    "homes": pa.array([_pack(home), *[None] * len(parts)], pa.binary()),
                 }
             )
 
@@ -120,27 +119,28 @@ def encode_documents(
                 if positions.is_valid:
                     found.append(content.as_py())
                     continue
-                part = _from_bytes(content)
-                words = part["word"].to_pylist()
+                words = _from_bytes(content)["word"].to_pylist()
                 for word in words:
                     if word not in known:
-                        known[word] = encode_word(word)
-                ids = pa.array(map(known.__getitem__, words), pa.list_(pa.int32()))
-                found.append(_to_bytes(code=part["code"], ids=ids))
+                        known[word] = np.array(encode_word(word), np.uint32)
+                ids = [known[word] for word in words]
+                found.append(_to_bytes(sizes=pa.array([[len(x) for x in ids]]), ids=pa.array([_pack(np.concatenate(ids))])))
             yield batch.set_column(2, "content", pa.array(found, pa.binary()))
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, ids = [np.array([], np.int32)], [pa.array([], pa.list_(pa.int32()))]
+        parts = []
         for batch in batches:
-            for content, positions in zip(batch["content"], batch["positions"], strict=True):
+            for bucket, content, positions, homes in zip(*map(batch.column, ("bucket", "content", "positions", "homes")), strict=True):
                 part = _from_bytes(content)
                 if positions.is_valid:
-                    docs_of, packed = part, positions.as_py()
+                    docs_of, packed, packed_homes = part, positions.as_py(), homes.as_py()
                 else:
-                    codes.append(part["code"].to_numpy())
-                    ids.append(part["ids"])
-        code, joined = np.concatenate(codes), pa.concat_arrays(ids)
-        found, sizes = joined.flatten().to_numpy(), joined.value_lengths().to_numpy()
+                    sizes = part["sizes"].flatten().to_numpy()
+                    parts.append((bucket.as_py(), sizes, _unpack(part["ids"][0].as_py(), sizes.sum())))
+        parts.sort(key=lambda x: x[0])
+        sizes = np.concatenate([np.array([], np.int64), *(x for _, x, _ in parts)])
+        found = np.concatenate([np.array([], np.uint32), *(x for *_, x in parts)])
+        code = np.argsort(_unpack(packed_homes, len(sizes)), kind="stable")
         starts, lengths = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
         starts[code], lengths[code] = np.cumsum(sizes) - sizes, sizes
         doc_words = docs_of["words"].to_numpy()
@@ -163,7 +163,7 @@ def encode_documents(
             )
             first = last
 
-    wire = "bucket int, chunk long, content binary, positions binary"
+    wire = "bucket int, chunk long, content binary, positions binary, homes binary"
     id_field = T.StructField(id_col, rows.schema["id"].dataType)
     result = T.StructType([id_field, *T.StructType.fromDDL("n_tokens long, ids array<int>")])
     encoded = rows.mapInArrow(split, wire).repartitionById(buckets, F.col("bucket")).mapInArrow(encode, wire)
