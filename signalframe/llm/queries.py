@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.byte_bpe import digest_round_trip, encode_documents
 from signalframe.llm.exact_topk import top_k
+from signalframe.llm.shingle_join import link_documents
 from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.tokenizer import rank_file
 from signalframe.llm.url_filter import filter_urls
@@ -44,3 +45,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3 : 1 : 2, takes from each document."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def link_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose four-word shingles overlap by 85 % or more."""
+    return link_documents(_table(spark, folder, "documents"), words=4, percent=85)
