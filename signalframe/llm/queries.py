@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.byte_bpe import digest_round_trip, encode_documents
 from signalframe.llm.exact_topk import top_k
+from signalframe.llm import personal_data, secrets
 from signalframe.llm.shingle_join import link_documents
 from signalframe.llm.source_mixing import mix_sources
+from signalframe.llm.text_spans import as_text
+from signalframe.llm.token_counts import count_tokens
 from signalframe.llm.tokenizer import rank_file
+from signalframe.llm.toxicity import fit, score
 from signalframe.llm.url_filter import filter_urls
 
 URL_RULES = (
@@ -50,3 +54,38 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose four-word shingles overlap by 85 % or more."""
     return link_documents(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return count_tokens(_table(spark, folder, "documents"), rank_file())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside a held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = score(docs, fit(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def _report(found: DataFrame, kinds: tuple[str, ...], more: str) -> DataFrame:
+    """Counts by kind, a digest of the spans of known formats and all spans as text."""
+    held = F.transform("base", lambda x: x["kind"])
+    counts = [
+        (F.size("base") - F.size(F.array_remove(held, kind))).cast("long").alias(f"n_{kind}") for kind in kinds
+    ]
+    digest = F.sha2(as_text(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, as_text(F.concat("base", more)).alias("spans"))
+
+
+def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return _report(found, personal_data.KINDS, "other")
+
+
+def report_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return _report(secrets.find_secrets(_table(spark, folder, "documents")), secrets.KINDS, "random")

@@ -65,6 +65,12 @@ class Vocabulary:
             return self._fast.findall(text)
         return self._exact.findall(text)
 
+    def encode(self, text: str) -> list[int]:
+        """Ids of a whole text. Long texts go word by word, as the engine's own split can overflow on them."""
+        if len(text) < 100_000:
+            return self.encoding.encode_ordinary(text)
+        return [token for word in self.words(text) for token in self.encode_word(word)]
+
     def encode_word(self, word: str) -> list[int]:
         return self.encoding._encode_single_piece(word.encode())
 
