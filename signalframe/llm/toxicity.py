@@ -21,6 +21,8 @@ TRAINING_ROWS = 20_000
 #: At most 60 voters, so that a document's votes fit into one long.
 VOTERS = 60
 FEATURES = 1 << 16
+#: Correlation within a class from which voters count as repeating each other.
+REPEATS = 0.8
 STEMS = (4, 6)
 
 
@@ -63,7 +65,7 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
             together = np.maximum(together, (both - np.outer(rate, rate)) / np.outer(spread, spread))
             rates.append(rate)
         np.fill_diagonal(together, 1.0)
-        trust = 1 / np.where(together > 0.2, together, 0).sum(1)
+        trust = 1 / np.where(together > REPEATS, together, 0).sum(1)
         toxic, clean = rates
         log_odds += votes @ (trust * np.log(toxic / clean)) + (1 - votes) @ (trust * np.log((1 - toxic) / (1 - clean)))
         guess = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
@@ -97,7 +99,7 @@ def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Lo
             "stems", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
                                        F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")
         ).select("stems", "x.*").where("weight > 0.001")
-        trainer = LogisticRegression(weightCol="weight", regParam=1e-4, elasticNetParam=1.0, standardization=False, maxIter=20)
+        trainer = LogisticRegression(weightCol="weight", regParam=3e-4, elasticNetParam=1.0, maxIter=30)
         return trainer.fit(_features(soft).persist())
     finally:
         sample.unpersist()
