@@ -57,9 +57,13 @@ def size_classes(percent: int, largest: int) -> list[int]:
     return bounds
 
 
-def fragment_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
-    """Keys that any two sets of the wanted similarity share at least one of."""
-    keys, size = [], len(hashes)
+def fragment_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> tuple[np.ndarray, int]:
+    """A key for each fragment that is not empty, and how many a similar set surely shares.
+
+    Of k + 1 + SPARE fragments at most k differ; the others are equal, but those that
+    are empty have no key.
+    """
+    keys, size, needed = [], len(hashes), 1 + SPARE
     own = int(np.searchsorted(bounds, size))
     for tag in (own, own + 1):
         if tag > own and size * 100 // percent <= bounds[own]:
@@ -68,11 +72,12 @@ def fragment_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> np.nda
         count = differ + 1 + SPARE if differ else 1
         home = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, home[1:] != home[:-1]])
+        needed = min(needed, max(1, count - differ - (count - len(first))))
         with np.errstate(over="ignore"):
             mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             total = np.add.reduceat(mixed ^ (mixed >> np.uint64(27)), first)
             keys.append((total + home[first] * np.uint64(0x94D049BB133111EB) + np.uint64(tag)) * np.uint64(0x9E3779B97F4A7C15))
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64), needed
 
 
 def link_documents(
@@ -100,8 +105,10 @@ def link_documents(
         for batch in batches:
             for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
                 if len(hashes := shingle_hashes(text.as_py(), words)):
-                    found = fragment_keys(hashes, percent, bounds)
-                    yield pa.RecordBatch.from_pydict({"key": found, "id": np.full(len(found), doc)})
+                    found, needed = fragment_keys(hashes, percent, bounds)
+                    yield pa.RecordBatch.from_pydict(
+                        {"key": found, "id": np.full(len(found), doc), "needed": np.full(len(found), needed, np.int32)}
+                    )
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,10 +123,10 @@ def link_documents(
                     }
                 )
 
-    keyed = rows.where("id is not null").mapInArrow(keys, "key long, id long")
-    centers = keyed.groupBy("key").agg(F.min("id").alias("center"))
+    keyed = rows.where("id is not null").mapInArrow(keys, "key long, id long, needed int")
+    centers = keyed.groupBy("key").agg(F.min_by(F.struct("id", "needed"), "id").alias("center"))
     # Documents that share a key with a smaller one, and that smaller one.
-    shared = keyed.join(centers, "key").where("id > center").checkpoint()
+    shared = keyed.join(centers, "key").where("id > center.id").checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
@@ -133,18 +140,20 @@ def link_documents(
         counted = pairs.join(left, "b").join(right, ["a", "part"]).groupBy("a", "b", "size_a", "size_b").agg(overlap)
         return counted.where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))).select("a", "b").checkpoint()
 
-    first = shared.groupBy("id").agg(F.min("center").alias("a")).select("a", F.col("id").alias("b"))
+    # Each document is first compared with the one that it shares most keys with.
+    often = shared.groupBy("id", F.col("center.id").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+    first = often.where("n >= needed").groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
     links = verified(first)
     found = components(links)
-    members = shared.select("key", "id").union(shared.select("key", F.col("center").alias("id")).distinct())
-    placed = members.join(found, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+    members = shared.select("key", "id", "needed").union(shared.select("key", "center.*").distinct())
+    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = placed.join(mixed.select("key"), "key").checkpoint()
-    other = open_.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    open_ = placed.join(mixed.select("key"), "key").select("key", "id", "needed", "component").checkpoint()
+    other = open_.select("key", F.col("id").alias("b"), F.col("needed").alias("needed_b"), F.col("component").alias("other"))
     rest = (
-        open_.join(other, "key").where("component < other_component")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
+        open_.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other")
+        .groupBy("a", "b").agg(F.count("*").alias("n"), F.max(F.greatest("needed", "needed_b")).alias("needed"))
+        .where("n >= needed").select("a", "b").join(first, ["a", "b"], "left_anti")
     )
     found = components(links.union(verified(rest)))
     result = rows.mapInArrow(sizes, "id long, n_shingles long").join(found, "id", "left")
