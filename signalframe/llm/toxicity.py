@@ -62,7 +62,8 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
             rate = (weight @ votes + 0.5 * share) / (weight.sum() + 1)
             spread = np.sqrt(rate * (1 - rate))
             both = (votes * weight[:, None]).T @ votes / max(weight.sum(), 1e-9)
-            together = np.maximum(together, (both - np.outer(rate, rate)) / np.outer(spread, spread))
+            linked = (both - np.outer(rate, rate)) / np.outer(spread, spread)
+            together = np.maximum(together, np.minimum(linked, 1))
             rates.append(rate)
         np.fill_diagonal(together, 1.0)
         trust = 1 / np.where(together > REPEATS, together, 0).sum(1)

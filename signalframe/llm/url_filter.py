@@ -1,8 +1,8 @@
 """Filter web pages by their urls: explicit rules first, then a trained classifier.
 
 Names such as ``cheappills`` are split into words by the most probable segmentation
-under a unigram model (Viterbi), whose word counts come from the pages' own titles
-and urls. A multinomial naive Bayes model then scores the words of host and path.
+under a unigram model (Viterbi), whose word counts come from the pages' own titles,
+paths and hyphened names. A multinomial naive Bayes model then scores the words of host and path.
 It learns from hosts that contain a listed word, and so also recognises the other
 words that such hosts and their paths use.
 """
@@ -98,10 +98,10 @@ def classify(urls: DataFrame, word_counts: DataFrame, unwanted: Iterable[str] =
     split = segment(parts.select("name").distinct(), word_counts)
     host_words = parts.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("host_words"))
     marked = F.arrays_overlap("host_words", F.array(*map(F.lit, unwanted)))
-    tokens = (
-        urls.join(host_words, "host", "left")
-        .withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>")))
-        .select("host", "path", marked.alias("bad"), F.explode(F.concat("host_words", words_of(F.col("path")))).alias("token"))
+    known = urls.join(host_words, "host", "left").withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>")))
+    prior = known.agg(F.log((F.count_if(marked) + 1) / (F.count_if(~marked) + 1)).alias("prior"))
+    tokens = known.select(
+        "host", "path", marked.alias("bad"), F.explode(F.concat("host_words", words_of(F.col("path")))).alias("token")
     )
     counts = tokens.groupBy("token").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
     sums = counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"), F.count("*").alias("size"))
@@ -109,7 +109,8 @@ def classify(urls: DataFrame, word_counts: DataFrame, unwanted: Iterable[str] =
         "token",
         (F.log((F.col("bad") + 1) / (F.col("all_bad") + F.col("size"))) - F.log((F.col("good") + 1) / (F.col("all_good") + F.col("size")))).alias("weight"),
     )
-    return tokens.join(weights, "token").groupBy("host", "path").agg(F.sum("weight").alias("log_odds"))
+    scored = tokens.join(weights, "token").groupBy("host", "path").agg(F.sum("weight").alias("weight"))
+    return scored.join(F.broadcast(prior)).select("host", "path", (F.col("weight") + F.col("prior")).alias("log_odds"))
 
 
 def filter_urls(
@@ -125,7 +126,10 @@ def filter_urls(
     host, path = split_url(F.col(url_col))
     judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     title = F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"(?is)<title[^>]*>([^<]*)", 1)
-    seen = pages.select(F.explode(F.concat(words_of(title), words_of(F.coalesce(F.col(url_col), F.lit(""))))).alias("word"))
+    # Names without hyphens are left out: they would count as words of their own.
+    hyphened = F.filter(F.split(host, r"\."), lambda x: x.contains("-"))
+    texts = F.concat_ws(" ", title, path, F.array_join(hyphened, " "))
+    seen = pages.select(F.explode(words_of(texts)).alias("word"))
     word_counts = seen.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
     scores = classify(judged.select("host", "path").where("host != ''").distinct(), word_counts)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
