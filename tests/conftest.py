@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the tables.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01``,
-``sf0.1`` and ``odd``; it has no default.
-"""
+"""Shared fixtures: one local Spark session and DuckDB views over the tables."""
 
 from __future__ import annotations
 
@@ -16,14 +12,6 @@ from signalframe.session import build_session
 from signalframe.sources.tables import TABLE_NAMES
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="signalframe-tests-")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def table_dir(name: str) -> str:
+    """A folder of tables; ``TEST_DATA_DIR`` names the one that holds them all."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def spark_rows(df: DataFrame) -> pd.DataFrame:
     """Collect a small result; timestamps become epoch microseconds."""
     cols = []

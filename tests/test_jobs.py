@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
-from frames import assert_same_rows, duck_rows, spark_rows
+from frames import assert_same_rows, duck_rows, spark_rows, table_dir
 from signalframe.plans import jobs, readback, registry, stage
 from signalframe.sources.tables import FleetTables
 
