@@ -124,9 +124,9 @@ def link_documents(
                 )
 
     keyed = rows.where("id is not null").mapInArrow(keys, "key long, id long, needed int")
-    centers = keyed.groupBy("key").agg(F.min_by(F.struct("id", "needed"), "id").alias("center"))
+    centers = keyed.groupBy("key").agg(F.min("id").alias("center"))
     # Documents that share a key with a smaller one, and that smaller one.
-    shared = keyed.join(centers, "key").where("id > center.id").checkpoint()
+    shared = keyed.join(centers, "key").where("id > center").checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
@@ -141,11 +141,11 @@ def link_documents(
         return counted.where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))).select("a", "b").checkpoint()
 
     # Each document is first compared with the one that it shares most keys with.
-    often = shared.groupBy("id", F.col("center.id").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+    often = shared.groupBy("id", F.col("center").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
     first = often.where("n >= needed").groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
     links = verified(first)
     found = components(links)
-    members = shared.select("key", "id", "needed").union(shared.select("key", "center.*").distinct())
+    members = shared.select("key", "id", "needed").union(shared.select("key", "center", F.lit(1)).distinct())
     placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = placed.join(mixed.select("key"), "key").select("key", "id", "needed", "component").checkpoint()
