@@ -6,9 +6,10 @@ fragments, so only documents with an equal fragment are compared. A passage that
 many unlike documents share does not fill a fragment and brings none together.
 
 Candidates are compared fragment by fragment: partial overlaps are counted
-separately and summed per pair. A group of candidates is first linked to its
-smallest document; only documents that are then still in different components
-are compared with each other, so that groups of copies never become all pairs.
+separately and summed per pair. Equal texts count as one. A group of candidates is
+first linked to its smallest document; only documents that are then still in
+different components are compared with each other, so that groups of copies never
+become all pairs.
 """
 
 from __future__ import annotations
@@ -18,17 +19,29 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.llm.components import components
-from signalframe.session import shared_dir
+from signalframe.session import new_output_dir
 
 PARTS = 8
 #: Fragments beyond k + 1, so that empty ones do not hide a pair.
 SPARE = 5
-#: Largest number of ids that is sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
+#: Largest number of small rows that is sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to the shared folder."""
+    path = new_output_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Saved rows, marked for a broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -91,24 +104,20 @@ def link_documents(
     texts and texts without words have size 0 and link with nothing. Ids are longs;
     a row without id has no component, and rows with equal ids count as linked.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     bounds = size_classes(percent, 1 << 40)
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = [len(shingle_hashes(text.as_py(), words)) for text in batch["text"]]
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], "n_shingles": pa.array(count, pa.int64())})
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                if len(hashes := shingle_hashes(text.as_py(), words)):
-                    found, needed = fragment_keys(hashes, percent, bounds)
-                    yield pa.RecordBatch.from_pydict(
-                        {"key": found, "id": np.full(len(found), doc), "needed": np.full(len(found), needed, np.int32)}
-                    )
+            found = [shingle_hashes(text.as_py(), words) for text in batch["text"]]
+            keyed = [fragment_keys(x, percent, bounds) if len(x) else (np.array([], np.int64), 0) for x in found]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": batch["id"], "digest": batch["digest"], "n_shingles": pa.array(map(len, found), pa.int64()),
+                    "needed": pa.array([x[1] for x in keyed], pa.int32()),
+                    "keys": pa.array([x[0] for x in keyed], pa.list_(pa.int64())),
+                }
+            )
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,38 +132,54 @@ def link_documents(
                     }
                 )
 
-    keyed = rows.where("id is not null").mapInArrow(keys, "key long, id long, needed int")
-    centers = keyed.groupBy("key").agg(F.min("id").alias("center"))
-    # Documents that share a key with a smaller one, and that smaller one.
-    shared = keyed.join(centers, "key").where("id > center").checkpoint()
+    # Of equal texts, only the one with the smallest id is cut into n-grams.
+    digest = F.unhex(F.md5("text")).alias("digest")
+    texts = saved(rows.select("id", digest, F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("worded")), "texts")
+    firsts = texts.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = saved(texts.join(firsts, "digest").where("id > first"), "copies")
+    single = rows.select("*", digest).join(small(copies.select("id", "digest")), ["id", "digest"], "left_anti")
+    sets = saved(single.mapInArrow(keys, "id long, digest binary, n_shingles long, needed int, keys array<long>"), "sets")
+
+    keyed = sets.where("id is not null").select("id", "needed", F.explode("keys").alias("key"))
+    centers = keyed.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("holders")).where("holders > 1")
+    # Documents that share a key with others, and the smallest of those.
+    shared = saved(keyed.join(small(saved(centers, "centers")), "key"), "shared")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-        few = involved.count() <= BROADCAST_IDS
-        sets = rows.join(F.broadcast(involved) if few else involved, "id", "left_semi")
-        sets = sets.mapInArrow(parts, "id long, part int, size long, grams array<long>")
-        left = sets.select(F.col("id").alias("b"), "part", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-        right = sets.select(F.col("id").alias("a"), "part", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
+        pairs = saved(pairs, "pairs")
+        involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
+        cut = single.join(small(involved), "id", "left_semi").select("id", "text")
+        cut = cut.mapInArrow(parts, "id long, part int, size long, grams array<long>")
+        left = cut.select(F.col("id").alias("b"), "part", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
+        right = cut.select(F.col("id").alias("a"), "part", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
         overlap = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("overlap")
         counted = pairs.join(left, "b").join(right, ["a", "part"]).groupBy("a", "b", "size_a", "size_b").agg(overlap)
-        return counted.where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))).select("a", "b").checkpoint()
+        alike = 100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+        return saved(counted.where(alike).select("a", "b"), "links")
 
     # Each document is first compared with the one that it shares most keys with.
-    often = shared.groupBy("id", F.col("center").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+    often = shared.where("id > center").groupBy("id", F.col("center").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
     first = often.where("n >= needed").groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
     links = verified(first)
-    found = components(links)
-    members = shared.select("key", "id", "needed").union(shared.select("key", "center", F.lit(1)).distinct())
-    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+
+    # A similar pair shares `needed` keys, so it still shares one if each document leaves out
+    # its `needed` - 1 most frequent keys. Those are the keys that unlike documents share.
+    common = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("key"))
+    rare = shared.withColumn("place", F.row_number().over(common)).where("place >= needed")
+    placed = rare.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+    placed = saved(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = placed.join(mixed.select("key"), "key").select("key", "id", "needed", "component").checkpoint()
-    other = open_.select("key", F.col("id").alias("b"), F.col("needed").alias("needed_b"), F.col("component").alias("other"))
-    rest = (
-        open_.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other")
-        .groupBy("a", "b").agg(F.count("*").alias("n"), F.max(F.greatest("needed", "needed_b")).alias("needed"))
-        .where("n >= needed").select("a", "b").join(first, ["a", "b"], "left_anti")
-    )
-    found = components(links.union(verified(rest)))
-    result = rows.mapInArrow(sizes, "id long, n_shingles long").join(found, "id", "left")
+    open_ = saved(placed.join(mixed.select("key"), "key"), "open")
+    other = open_.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+    pairs = open_.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other").select("a", "b").distinct()
+    held = sets.join(open_.select("id").distinct(), "id", "left_semi")
+    left = held.select(F.col("id").alias("a"), F.col("needed").alias("needed_a"), F.col("keys").alias("keys_a"))
+    right = held.select(F.col("id").alias("b"), F.col("needed").alias("needed_b"), F.col("keys").alias("keys_b"))
+    enough = F.size(F.array_intersect("keys_a", "keys_b")) >= F.greatest("needed_a", "needed_b")
+    rest = pairs.join(left, "a").join(right, "b").where(enough).select("a", "b").distinct()
+
+    same = copies.where("worded").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    found = components(links.union(verified(rest)).union(same))
+    sizes = sets.groupBy("digest").agg(F.first("n_shingles").alias("n_shingles"))
+    result = texts.join(sizes, "digest").join(found, "id", "left")
     return result.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
