@@ -7,7 +7,7 @@ many unlike documents share does not fill a fragment and brings none together.
 
 Candidates are compared fragment by fragment: partial overlaps are counted
 separately and summed per pair. Equal texts count as one. A group of candidates is
-first linked to its smallest document; only documents that are then still in
+first linked to its most typical document, often the original; only documents that are then still in
 different components are compared with each other, so that groups of copies never
 become all pairs.
 """
@@ -73,10 +73,11 @@ def size_classes(percent: int, largest: int) -> list[int]:
 def fragment_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> tuple[np.ndarray, int]:
     """A key for each fragment that is not empty, and how many a similar set surely shares.
 
-    Of k + 1 + SPARE fragments at most k differ; the others are equal, but those that
-    are empty have no key.
+    The largest sets of a size class differ in k n-grams, so they have k + 1 + SPARE
+    fragments. Smaller sets differ in fewer, and share the others. Those that are empty
+    have no key.
     """
-    keys, size, needed = [], len(hashes), 1 + SPARE
+    keys, needed, size = [], [], len(hashes)
     own = int(np.searchsorted(bounds, size))
     for tag in (own, own + 1):
         if tag > own and size * 100 // percent <= bounds[own]:
@@ -85,12 +86,13 @@ def fragment_keys(hashes: np.ndarray, percent: int, bounds: list[int]) -> tuple[
         count = differ + 1 + SPARE if differ else 1
         home = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, home[1:] != home[:-1]])
-        needed = min(needed, max(1, count - differ - (count - len(first))))
+        partner = min(size * 100 // percent, bounds[tag])
+        needed.append(max(1, len(first) - (100 - percent) * (size + partner) // (100 + percent)))
         with np.errstate(over="ignore"):
             mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             total = np.add.reduceat(mixed ^ (mixed >> np.uint64(27)), first)
             keys.append((total + home[first] * np.uint64(0x94D049BB133111EB) + np.uint64(tag)) * np.uint64(0x9E3779B97F4A7C15))
-    return np.concatenate(keys).view(np.int64), needed
+    return np.concatenate(keys).view(np.int64), min(needed)
 
 
 def link_documents(
@@ -141,9 +143,16 @@ def link_documents(
     sets = saved(single.mapInArrow(keys, "id long, digest binary, n_shingles long, needed int, keys array<long>"), "sets")
 
     keyed = sets.where("id is not null").select("id", "needed", F.explode("keys").alias("key"))
-    centers = keyed.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("holders")).where("holders > 1")
-    # Documents that share a key with others, and the smallest of those.
-    shared = saved(keyed.join(small(saved(centers, "centers")), "key"), "shared")
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    # The keys that a document shares with others. The more holders they have in all, the
+    # more typical it is of its group.
+    own = Window.partitionBy("id")
+    shared = keyed.join(small(saved(repeated, "repeated")), "key").select(
+        "*", F.sum("holders").over(own).alias("typical"),
+        F.row_number().over(own.orderBy(F.desc("holders"), F.desc("key"))).alias("place"),
+    )
+    shared = saved(shared, "shared")
+    centers = shared.groupBy("key").agg(F.max(F.struct("typical", -F.col("id"), "id"))["id"].alias("center"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs, "pairs")
@@ -158,15 +167,13 @@ def link_documents(
         return saved(counted.where(alike).select("a", "b"), "links")
 
     # Each document is first compared with the one that it shares most keys with.
-    often = shared.where("id > center").groupBy("id", F.col("center").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
+    often = shared.join(centers, "key").where("id != center").groupBy("id", F.col("center").alias("a")).agg(F.count("*").alias("n"), F.first("needed").alias("needed"))
     first = often.where("n >= needed").groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
     links = verified(first)
 
     # A similar pair shares `needed` keys, so it still shares one if each document leaves out
     # its `needed` - 1 most frequent keys. Those are the keys that unlike documents share.
-    common = Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("key"))
-    rare = shared.withColumn("place", F.row_number().over(common)).where("place >= needed")
-    placed = rare.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
+    placed = shared.where("place >= needed").join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
     placed = saved(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = saved(placed.join(mixed.select("key"), "key"), "open")
