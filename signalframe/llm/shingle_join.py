@@ -7,9 +7,9 @@ many unlike documents share does not fill a fragment and brings none together.
 
 Candidates are compared fragment by fragment: partial overlaps are counted
 separately and summed per pair. Equal texts count as one. A group of candidates is
-first linked to its most typical document, often the original; only documents that are then still in
-different components are compared with each other, so that groups of copies never
-become all pairs.
+first linked to its most typical document, often the original. Documents that are then
+still in different components are compared only if they have one of their rarest
+n-grams in common, so that groups of copies never become all pairs.
 """
 
 from __future__ import annotations
@@ -134,6 +134,12 @@ def link_documents(
                     }
                 )
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pa.array(shingle_hashes(text.as_py(), words).view(np.int64)) for text in batch["text"]]
+            grams = pa.array(found, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], "component": batch["component"], "grams": grams})
+
     # Of equal texts, only the one with the smallest id is cut into n-grams.
     digest = F.unhex(F.md5("text")).alias("digest")
     texts = saved(rows.select("id", digest, F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("worded")), "texts")
@@ -176,14 +182,32 @@ def link_documents(
     placed = shared.where("place >= needed").join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("component"))
     placed = saved(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = saved(placed.join(mixed.select("key"), "key"), "open")
-    other = open_.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = open_.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other").select("a", "b").distinct()
-    held = sets.join(open_.select("id").distinct(), "id", "left_semi")
-    left = held.select(F.col("id").alias("a"), F.col("needed").alias("needed_a"), F.col("keys").alias("keys_a"))
-    right = held.select(F.col("id").alias("b"), F.col("needed").alias("needed_b"), F.col("keys").alias("keys_b"))
-    enough = F.size(F.array_intersect("keys_a", "keys_b")) >= F.greatest("needed_a", "needed_b")
-    rest = pairs.join(left, "a").join(right, "b").where(enough).select("a", "b").distinct()
+    open_ = saved(placed.join(mixed.select("key"), "key").join(sets.select("id", "n_shingles"), "id"), "open")
+
+    # The n-grams that each of these documents must share with a partner, given the smallest
+    # set that it has a key in common with.
+    least = open_.groupBy("key").agg(F.min("n_shingles").alias("least"))
+    least = open_.join(least, "key").groupBy("id", "component", "n_shingles").agg(F.min("least").alias("least"))
+    partner = F.greatest("least", F.ceil(F.col("n_shingles") * percent / 100))
+    wanted = F.ceil(percent * (F.col("n_shingles") + partner) / (100 + percent)).alias("wanted")
+    wanted = saved(least.select("id", "component", "n_shingles", wanted), "wanted")
+    grams = single.join(small(wanted.select("id", "component")), "id").select("id", "component", "text")
+    grams = saved(grams.mapInArrow(whole, "id long, component long, grams array<long>"), "grams")
+    grams = grams.select("id", "component", F.explode("grams").alias("gram"))
+
+    # Only n-grams that reach across components can count. In order from the rarest, a pair
+    # that shares enough of them has one in common before either document's last `wanted` - 1.
+    across = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+    across = small(saved(across.where("low < high").select("gram", "holders"), "across"))
+    ranked = grams.join(across, "gram").select(
+        "id", "gram", F.count("*").over(own).alias("usable"), F.row_number().over(own.orderBy("holders", "gram")).alias("rank"),
+    )
+    ranked = ranked.join(small(wanted), "id").where("rank <= usable - wanted + 1")
+    ranked = saved(ranked.select("gram", "id", "component", "n_shingles", (F.col("usable") - F.col("rank") + 1).alias("left")), "ranked")
+    a, b = ranked.alias("a"), ranked.alias("b")
+    enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    apart = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+    rest = a.join(b, apart & enough).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
     same = copies.where("worded").select(F.col("first").alias("a"), F.col("id").alias("b"))
     found = components(links.union(verified(rest)).union(same))
