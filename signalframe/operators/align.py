@@ -9,18 +9,14 @@ Filling is one ordered pass per signal: the signal's calibrated rows and its
 timeline points are interleaved by time and the last known value is carried
 forward with a cumulative window, never with an unbounded-following frame.
 
-The wide layout is built from the long table by Spark's two-phase pivot:
-numbers are first grouped by (file_id, t, column) and then spread with a
-hash lookup, so the cost per sample does not grow with the number of
-columns. Text columns, which are few, take a second pivot joined on the same
-keys and partitioning.
+The wide layout gathers the values of each timeline point into maps with one
+aggregation and takes every column from them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -454,8 +450,9 @@ def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
     if renamed:
         lookup = F.create_map(*[x for k, v in renamed.items() for x in (F.lit(k), F.lit(v))])
         target = F.coalesce(lookup[F.col("logical")], F.col("logical"))
-    mapping = routed.select("file_id", "channel", "kind", target.alias("target")).persist(StorageLevel.MEMORY_AND_DISK)
-    return schema, mapping
+    # A column takes one channel of a recording, the first by name.
+    mapping = routed.select("file_id", "channel", "kind", target.alias("target"))
+    return schema, mapping.groupBy("file_id", "kind", "target").agg(F.min("channel").alias("channel"))
 
 
 def _case_unique(names: list[str]) -> list[str]:
@@ -474,122 +471,38 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _wide_values() -> dict[str, Column]:
-    """Calibrated value that fills a wide column of each Spark type."""
-    return {
-        "int": F.col("int_value").cast("int"),
-        "bigint": F.col("int_value"),
-        "double": F.coalesce(F.col("float_value"), F.col("int_value").cast("double")),
-        "string": F.col("text_value"),
-    }
-
-
-# Largest number of signal columns a group of recordings shares in one pivot.
-WIDTH_BUDGET = 512
-
-
-def _pivot_types(cells: DataFrame, timeline: DataFrame, schema: list[WideColumn]) -> DataFrame:
-    """Spread cells into one column per schema entry, one pivot per output type.
+def wide_frame(calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame) -> DataFrame:
+    """One row per timeline point and one column per schema entry.
 
-    Each pivot has a single aggregate, so its output columns already carry
-    their final names and types; all pivots are grouped by (file_id, t) like
-    the timeline, so joining them needs no new shuffle.
+    ``calibrated`` is the physical long table, ``timeline`` the distinct
+    (file_id, t) to keep (every point, even with only null signals). One
+    aggregation gathers the values of each point into a map per type, so a point
+    costs as much as it has values, however many columns the fleet has.
     """
-    out = timeline.select("file_id", "t")
-    for spark_type, value in _wide_values().items():
-        names = [c.name for c in schema if c.type == spark_type]
-        if not names:
-            continue
-        kind = "text" if spark_type == "string" else "num"
-        mine = (F.col("kind") == kind) & F.col("target").isin(names)
-        rows = (
-            cells.where(mine)
-            .select("file_id", "t", "target", F.when(mine, value).alias("v"))
-            .where(F.col("v").isNotNull())
-        )
-        pivoted = rows.groupBy("file_id", "t").pivot("target", names).agg(F.first("v"))
-        out = out.join(pivoted, ["file_id", "t"], "left")
-    return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
-
+    cells = calibrated.join(mapping, ["file_id", "channel"]).select(
+        "file_id", "t", "kind", "target", "int_value", "float_value", "text_value"
+    )
+    points = timeline.select("file_id", "t", F.lit(True).alias("kept"))
 
-def schema_classes(mapping: DataFrame, timeline: DataFrame, budget: int = WIDTH_BUDGET):
-    """Group recordings into classes whose union of columns stays within a budget.
+    def gathered(kind: str, value: str) -> Column:
+        held = (F.col("kind") == kind) & F.col(value).isNotNull()
+        return F.map_from_entries(F.collect_list(F.when(held, F.struct("target", value))))
 
-    Recordings with the same set of columns share a signature; the distinct
-    sets are schema-sized, so they are collected and packed greedily, widest
-    first. A set wider than the budget forms a class of its own. Returns the
-    classes (sets of column names) and a per-recording table (file_id, class_id).
-    """
-    per_file = (
-        timeline.select("file_id").distinct()
-        .join(mapping.groupBy("file_id").agg(F.sort_array(F.collect_set("target")).alias("names")), "file_id", "left")
-        .select("file_id", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
-        .withColumn("signature", F.sha2(F.concat_ws("\u0001", "names"), 256))
+    rows = cells.unionByName(points, allowMissingColumns=True).groupBy("file_id", "t").agg(
+        F.max("kept").alias("kept"), gathered("num", "int_value").alias("ints"),
+        gathered("num", "float_value").alias("floats"), gathered("text", "text_value").alias("texts"),
     )
-    sets = per_file.groupBy("signature").agg(F.first("names").alias("names")).collect()
-    classes: list[set[str]] = []
-    assignment = []
-    for row in sorted(sets, key=lambda r: (-len(r["names"]), r["signature"])):
-        names = set(row["names"])
-        for k, members in enumerate(classes):
-            if len(members | names) <= budget:
-                members |= names
-                assignment.append((row["signature"], k))
-                break
+
+    def column(c: WideColumn) -> Column:
+        if c.type == "string":
+            value = F.col("texts")[c.name]
+        elif c.type == "double":
+            value = F.coalesce(F.col("floats")[c.name], F.col("ints")[c.name].cast("double"))
         else:
-            classes.append(set(names))
-            assignment.append((row["signature"], len(classes) - 1))
-    spark = mapping.sparkSession
-    table = spark.createDataFrame(assignment, "signature string, class_id int")
-    return classes, per_file.join(table, "signature").select("file_id", "class_id")
-
-
-def wide_frames(
-    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
-    budget: int = WIDTH_BUDGET,
-) -> list[tuple[list[WideColumn], DataFrame]]:
-    """Wide frames, one per class of recordings with similar columns.
-
-    A pivot's aggregation buffer is as wide as its schema for every timeline
-    point, so recordings are pivoted in classes (see ``schema_classes``):
-    a recording with thousands of channels does not widen the rows of the
-    narrow ones. Names and types come from the fleet-wide ``schema``.
-    """
-    timeline = timeline.persist(StorageLevel.MEMORY_AND_DISK)
-    classes, file_classes = schema_classes(mapping, timeline, budget)
-    file_classes = file_classes.persist(StorageLevel.MEMORY_AND_DISK)
-    cells = (
-        calibrated.join(mapping, ["file_id", "channel"])
-        .join(file_classes, "file_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    points = timeline.join(file_classes, "file_id")
-    frames = []
-    for k, names in enumerate(classes):
-        class_schema = [c for c in schema if c.name in names]
-        frames.append((
-            class_schema,
-            _pivot_types(cells.where(F.col("class_id") == k), points.where(F.col("class_id") == k), class_schema),
-        ))
-    return frames
-
-
-def wide_frame(
-    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
-    budget: int = WIDTH_BUDGET,
-) -> DataFrame:
-    """One row per timeline point and one column per schema entry.
+            value = F.col("ints")[c.name].cast(c.type)
+        return value.alias(c.name)
 
-    ``calibrated`` is the physical long table, ``timeline`` the distinct
-    (file_id, t) to keep (every point, even with only null signals). The
-    classes of ``wide_frames`` are unioned by name; columns a class lacks are
-    null.
-    """
-    frames = wide_frames(calibrated, timeline, schema, mapping, budget)
-    out = frames[0][1]
-    for _, frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
+    return rows.where("kept").select("file_id", "t", *[column(c) for c in schema])
 
 
 def align_signals(

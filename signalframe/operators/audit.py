@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.catalog import decoded_channels
 from signalframe.operators.recordings import decoded
-from signalframe.operators.signals import inline_list, keep_signals, signal_names
+from signalframe.operators.signals import keep_signals, signal_table
 
 
 def signal_coverage(recordings: DataFrame, channels: DataFrame, signal_lists: DataFrame) -> DataFrame:
     """Per decoded recording: required signals, how many it has and lacks."""
-    required = signal_names(signal_lists, "required")
-    n_required = len(required) if required is not None else signal_lists.where(
-        F.col("list_name") == "required").select("signal").distinct().count()
+    n_required = signal_table(signal_lists, "required").count()
     present = (
         keep_signals(decoded_channels(recordings, channels), "channel", signal_lists, "required")
         .groupBy("file_id")
@@ -50,13 +48,10 @@ FROM recordings r LEFT JOIN pres p USING (file_id) WHERE r.decode_error IS NULL
 
 def present_signals(recordings: DataFrame, channels: DataFrame, signal_lists: DataFrame) -> DataFrame:
     """Required signals that each decoded recording declares."""
-    entries, _ = inline_list(signal_lists, "required")
-    spark = recordings.sparkSession
-    table = spark.createDataFrame(entries, "signal string, position int")
     return (
-        keep_signals(decoded_channels(recordings, channels), "channel", signal_lists, "required")
+        decoded_channels(recordings, channels)
         .select("file_id", F.col("channel").alias("signal"))
-        .join(table, "signal")
+        .join(signal_table(signal_lists, "required"), "signal")
         .select("file_id", "signal", "position")
     )
 
@@ -72,11 +67,10 @@ SELECT c.file_id, q.signal, q.position FROM chan c JOIN req q ON q.signal = c.ch
 def missing_signals(recordings: DataFrame, channels: DataFrame, signal_lists: DataFrame) -> DataFrame:
     """Required signals each decoded recording lacks, with their list position.
 
-    The required list is bounded, so each recording is expanded over the
-    inlined list by a generator and compared with an anti join.
+    Each recording is paired with the whole list, which is what the result holds but for
+    the signals that are present, and compared with an anti join.
     """
-    _, items = inline_list(signal_lists, "required")
-    expanded = decoded(recordings).select("file_id", F.inline(items))
+    expanded = decoded(recordings).select("file_id").crossJoin(signal_table(signal_lists, "required"))
     declared = decoded_channels(recordings, channels).select("file_id", F.col("channel").alias("signal"))
     return expanded.join(declared, ["file_id", "signal"], "left_anti").select("file_id", "signal", "position")
 
@@ -92,9 +86,7 @@ WHERE r.decode_error IS NULL
 
 def column_drift_report(recordings: DataFrame, channels: DataFrame, signal_lists: DataFrame) -> DataFrame:
     """Per allowlisted signal: decoded recordings declaring it and lacking it."""
-    entries, _ = inline_list(signal_lists, "allowlist")
-    spark = recordings.sparkSession
-    allow = spark.createDataFrame(entries, "signal string, position int").select("signal")
+    allow = signal_table(signal_lists, "allowlist").select("signal")
     n_decoded = decoded(recordings).count()
     present = (
         keep_signals(decoded_channels(recordings, channels), "channel", signal_lists, "allowlist")

@@ -1,10 +1,7 @@
-"""Signal lists and the required-signal audits.
+"""Signal lists: named lists of channel names, which match exactly.
 
-``signal_lists`` holds fixed lists (an allowlist and a required list) that do
-not grow with the fleet. A list is read once, checked against
-``MAX_INLINE_SIGNALS`` and then inlined: as an ``isin`` filter that reaches the
-Parquet scan, or as a literal array. Above the limit, filters fall back to a
-semi join.
+A list is joined like any other table, whatever its length; Spark sends a short one
+to every task.
 """
 
 from __future__ import annotations
@@ -12,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest list that is inlined into plans as literals.
-MAX_INLINE_SIGNALS = 10_000
-
 
 def signal_table(signal_lists: DataFrame, list_name: str) -> DataFrame:
     """Distinct signals of one list with their smallest position."""
@@ -25,33 +19,7 @@ def signal_table(signal_lists: DataFrame, list_name: str) -> DataFrame:
     )
 
 
-def signal_entries(signal_lists: DataFrame, list_name: str) -> list[tuple[str, int]] | None:
-    """(signal, position) of a list in list order, or None above the limit."""
-    rows = signal_table(signal_lists, list_name).limit(MAX_INLINE_SIGNALS + 1).collect()
-    if len(rows) > MAX_INLINE_SIGNALS:
-        return None
-    return sorted(((r["signal"], r["position"]) for r in rows), key=lambda x: (x[1], x[0]))
-
-
-def signal_names(signal_lists: DataFrame, list_name: str) -> list[str] | None:
-    entries = signal_entries(signal_lists, list_name)
-    return None if entries is None else [s for s, _ in entries]
-
-
 def keep_signals(df: DataFrame, column: str, signal_lists: DataFrame, list_name: str) -> DataFrame:
     """Rows whose ``column`` equals a signal of the list exactly."""
-    names = signal_names(signal_lists, list_name)
-    if names is not None:
-        return df.where(F.col(column).isin(names))
-    table = signal_table(signal_lists, list_name).select(F.col("signal").alias(column))
-    return df.join(table, column, "left_semi")
-
-
-def inline_list(signal_lists: DataFrame, list_name: str):
-    """The list as a literal array of (signal, position) structs."""
-    entries = signal_entries(signal_lists, list_name)
-    if entries is None:
-        raise ValueError(f"signal list {list_name!r} is longer than {MAX_INLINE_SIGNALS} entries")
-    return entries, F.array(
-        *[F.struct(F.lit(s).alias("signal"), F.lit(p).cast("int").alias("position")) for s, p in entries]
-    ).cast("array<struct<signal:string,position:int>>")
+    listed = signal_table(signal_lists, list_name).select(F.col("signal").alias("listed_signal"))
+    return df.join(listed, F.col(column) == F.col("listed_signal"), "left_semi")

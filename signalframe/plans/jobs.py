@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from signalframe.operators import recordings as R
 from signalframe.operators import audit as A
 from signalframe.operators import catalog as C
+from signalframe.operators import quality as Q
 from signalframe.operators import samples as S
 from signalframe.operators import stats as ST
-from signalframe.operators.signals import signal_names
+from signalframe.operators.signals import keep_signals
 from signalframe.operators import align as AL
 from signalframe.sources.tables import FleetTables
 
@@ -189,19 +190,12 @@ def absolute_time(spark: SparkSession, root: str) -> DataFrame:
     return S.absolute_time(t.recordings, t.samples)
 
 
-def _calibrated(t: FleetTables, names: list[str] | None) -> DataFrame:
-    """Calibrated rows of the named signals; filtering happens at the scan."""
-    if names is None:
-        return S.calibrate_samples(t.recordings, t.channels, t.value_labels, t.samples)
-    keep = F.col("channel").isin(names)
-    return S.calibrate_samples(t.recordings, t.channels.where(keep), t.value_labels.where(keep), t.samples.where(keep))
-
-
 def _allowlisted(t: FleetTables) -> DataFrame:
-    names = signal_names(t.signal_lists, "allowlist")
-    if names is None:
-        return ST.keep_allowlisted(_calibrated(t, None), t.signal_lists)
-    return _calibrated(t, names)
+    """Calibrated rows of the allowlisted signals; the others are dropped before any shuffle."""
+    channels, labels, samples = (
+        keep_signals(df, "channel", t.signal_lists, "allowlist") for df in (t.channels, t.value_labels, t.samples)
+    )
+    return S.calibrate_samples(t.recordings, channels, labels, samples)
 
 
 def duplicate_timestamp_report(spark: SparkSession, root: str) -> DataFrame:
@@ -312,3 +306,36 @@ def schema_diff(spark: SparkSession, root: str) -> DataFrame:
 def align_signals(spark: SparkSession, root: str) -> DataFrame:
     t = FleetTables(spark, root)
     return AL.align_signals(t.recording_files, t.recordings, t.channels, t.value_labels, t.samples)
+
+
+def channel_unit_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return Q.channel_unit_conflicts(t.recordings, t.channels, t.channel_ranges)
+
+
+def signal_range_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    calibrated = S.calibrate_samples(t.recordings, t.channels, t.value_labels, t.samples)
+    return Q.signal_range_violations(calibrated, t.channel_ranges)
+
+
+def recording_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return Q.recording_completeness(t.recordings, _allowlisted(t), S.master_timeline(t.recordings, t.samples), t.signal_lists)
+
+
+def compare_two_recordings(
+    spark: SparkSession, root: str, left_file_id: int | None = None, right_file_id: int | None = None
+) -> DataFrame:
+    """By default, compare the recordings with the fewest and with the most channels."""
+    t = FleetTables(spark, root)
+    channels = C.decoded_channels(t.recordings, t.channels)
+    if left_file_id is None or right_file_id is None:
+        counts = channels.groupBy("file_id").agg(F.count("*").alias("n"))
+        ends = counts.agg(
+            F.min_by("file_id", F.struct("n", "file_id")).alias("fewest"),
+            F.max_by("file_id", F.struct("n", -F.col("file_id"))).alias("most"),
+        ).first()
+        left_file_id = ends.fewest if left_file_id is None else left_file_id
+        right_file_id = ends.most if right_file_id is None else right_file_id
+    return Q.compare_two_recordings(channels, left_file_id, right_file_id)

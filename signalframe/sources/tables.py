@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("recording_files", "recordings", "channels", "value_labels", "samples", "signal_lists")
+TABLE_NAMES = ("recording_files", "recordings", "channels", "value_labels", "samples", "signal_lists", "channel_ranges")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,7 @@ class FleetTables:
     @cached_property
     def signal_lists(self) -> DataFrame:
         return read_table(self.spark, self.root, "signal_lists")
+
+    @cached_property
+    def channel_ranges(self) -> DataFrame:
+        return read_table(self.spark, self.root, "channel_ranges")
