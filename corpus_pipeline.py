@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.byte_bpe import encode_documents
 from signalframe.llm.personal_data import redact
-from signalframe.llm.shingle_join import BROADCAST_IDS, link_documents
+from signalframe.llm.shingle_join import link_documents, saved, small
 from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.tokenizer import rank_file
 from signalframe.llm.toxicity import fit, score
@@ -29,11 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    linked = link_documents(docs, words=5, percent=80)
-    copies = linked.where("doc_id != component_id").select("doc_id").checkpoint()
-    copies = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a key of their own, written once, because ids can be missing or repeated.
+    """
+    keyed = saved(docs.withColumn("row", F.monotonically_increasing_id()), "keyed")
+    linked = link_documents(keyed, words=5, percent=80, id_col="row").select("row", "component_id")
+    linked = saved(linked.join(keyed.select("row", "doc_id"), "row"), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first")
+    groups = linked.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    copies = linked.join(small(saved(groups, "groups")), "component_id").where("row != first").select("row")
+    return keyed.join(small(saved(copies, "copies")), "row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +51,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
     A document is in the result as often as the mix takes its words. A broken number is
-    rounded up or down by the hash of the id, with the chance that keeps its mean.
+    rounded up or down by the hash of the document, with the chance that keeps its mean.
+    Equal rows share one key and the mean of what is taken from them.
     """
-    chance = F.pmod(F.xxhash64("id", F.lit("round")), F.lit(1 << 20)) / (1 << 20)
-    plan = mix_sources(docs).withColumnRenamed("doc_id", "id").where("taken > 0")
-    times = plan.select("id", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times")).where("times > 0")
-    mixed = docs.join(times, F.col("doc_id").eqNullSafe(F.col("id")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    keyed = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "source", "text"))
+    chance = F.pmod(F.xxhash64("key", F.lit("round")), F.lit(1 << 20)) / (1 << 20)
+    plan = mix_sources(keyed, id_col="key").where("size > 0").groupBy("key").agg((F.sum("taken") / F.sum("size")).alias("ratio"))
+    times = plan.select("key", F.floor(F.col("ratio") + chance).cast("int").alias("times")).where("times > 0")
+    return keyed.join(times, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
