@@ -1,9 +1,9 @@
 """Score texts for toxicity with weak supervision.
 
-Word stems that are far more frequent in documents marked toxic become voters. A
-generative model estimates from their agreements how accurate each voter is and how
+Words, word beginnings and, in scripts without spaces, letter n-grams that are far more
+frequent in documents marked toxic become voters. A generative model estimates from their agreements how accurate each voter is and how
 strongly voters repeat each other, and turns the votes on a document into the
-probability that it is toxic. A linear classifier over all word stems learns from
+probability that it is toxic. A linear classifier over all of these terms learns from
 these probabilities and scores every document.
 """
 
@@ -18,33 +18,37 @@ from pyspark.sql import functions as F
 
 #: About as many marked documents are used for training, chosen by the hash of their ids.
 TRAINING_ROWS = 20_000
-#: At most 60 voters, so that a document's votes fit into one long.
-VOTERS = 60
-FEATURES = 1 << 16
+FEATURES = 1 << 18
 #: Correlation within a class from which voters count as repeating each other.
 REPEATS = 0.8
+#: Lengths of word beginnings, which also cover unseen inflected forms.
 STEMS = (4, 6)
+#: Letters of scripts that put no spaces between words, and the lengths of their n-grams.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+GRAMS = (1, 2, 3, 4)
 
 
-def stems(text: Column | str) -> Column:
-    """Distinct beginnings of a text's words, which also cover unseen inflected forms."""
-    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
-    starts = F.flatten(F.transform(words, lambda x: F.array(*[F.left(x, F.lit(n)) for n in STEMS])))
-    return F.filter(F.array_distinct(starts), lambda x: F.length(x) >= min(STEMS))
+def terms(text: Column | str) -> Column:
+    """Distinct words of a text, their beginnings (marked by a hyphen) and n-grams of unspaced letters."""
+    text = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    words = F.array_distinct(F.split(text, rf"(?:[^\p{{L}}\p{{M}}]|{UNSPACED})+"))
+    starts = [F.transform(F.filter(words, lambda x: F.length(x) >= n), lambda x: F.concat(F.left(x, F.lit(n)), F.lit("-"))) for n in STEMS]
+    grams = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), 1) for n in GRAMS])
+    grams = F.when(text.rlike(UNSPACED), grams).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.array_distinct(F.concat(words, *starts, grams)), "")
 
 
 def find_voters(marked: DataFrame) -> list[str]:
-    """Stems with the clearest lead in toxic documents. ``marked``: ``stems``, ``toxic``."""
+    """All terms with a clear lead in toxic documents, clearest first. ``marked``: ``terms``, ``toxic``."""
     total = marked.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).first()
-    counts = marked.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
+    counts = marked.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
     )
     # What is surely more than chance: two standard deviations below the count.
     sure = F.greatest(F.col("bad") - 2 * F.sqrt("bad"), F.lit(0)) / max(total.bad, 1)
     lead = F.log((sure + 1e-4) / (F.col("good") / max(total.good, 1) + 1e-4))
-    best = counts.where((sure > 0) & (lead > 2)).orderBy(F.desc(sure * lead), "stem").limit(VOTERS)
-    return [row.stem for row in best.collect()]
+    best = counts.where((sure > 0) & (lead > 2)).orderBy(F.desc(sure * lead), "term")
+    return [row.term for row in best.collect()]
 
 
 def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int = 25) -> np.ndarray:
@@ -75,31 +79,32 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="stems", outputCol="features").transform(docs)
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(docs)
 
 
 def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LogisticRegressionModel | None:
-    """Train on documents with a 0/1 column ``toxic``; None if no stem tells toxic ones apart."""
+    """Train on documents with a 0/1 column ``toxic``; None if no term tells toxic ones apart."""
     marked = marked.where("toxic is not null")
     share = min(1.0, TRAINING_ROWS / max(marked.count(), 1))
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = marked.where(chosen).select(stems(text_col).alias("stems"), (F.col("toxic") == 1).alias("toxic")).persist()
+    sample = marked.where(chosen).select(terms(text_col).alias("terms"), (F.col("toxic") == 1).alias("toxic")).persist()
     try:
         voters = find_voters(sample)
         if not voters:
             return None
-        bits = [F.when(F.array_contains("stems", stem), F.lit(1 << k)).otherwise(F.lit(0)) for k, stem in enumerate(voters)]
-        voted = sample.withColumn("votes", sum(bits, F.lit(0).cast("long")))
+        voted = sample.withColumn("votes", F.array_sort(F.array_intersect("terms", F.lit(voters))))
         patterns = voted.groupBy("votes").agg(F.count("*").alias("n"), F.count_if("toxic").alias("bad")).toPandas()
-        codes, counts = patterns["votes"].to_numpy(), patterns["n"].to_numpy(float)
-        votes = (codes[:, None] >> np.arange(len(voters)) & 1).astype(float)
+        counts, place = patterns["n"].to_numpy(float), {term: k for k, term in enumerate(voters)}
+        votes = np.zeros((len(patterns), len(voters)))
+        for row, held in zip(votes, patterns["votes"], strict=True):
+            row[[place[term] for term in held]] = 1
         start = float(np.clip(patterns["bad"].sum() / counts.sum(), 1e-4, 0.5))
-        patterns["p"] = posteriors(votes, counts, start)
-        learned = sample.sparkSession.createDataFrame(patterns[["votes", "p"]])
+        chances = zip(patterns["votes"], posteriors(votes, counts, start), strict=True)
+        learned = sample.sparkSession.createDataFrame([(list(held), float(p)) for held, p in chances], "votes array<string>, p double")
         soft = voted.join(learned, "votes").select(
-            "stems", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
+            "terms", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
                                        F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")
-        ).select("stems", "x.*").where("weight > 0.001")
+        ).select("terms", "x.*").where("weight > 0.001")
         trainer = LogisticRegression(weightCol="weight", regParam=3e-4, elasticNetParam=1.0, maxIter=30)
         return trainer.fit(_features(soft).persist())
     finally:
@@ -110,6 +115,6 @@ def score(docs: DataFrame, model: LogisticRegressionModel | None, text_col: str
     """Add ``score``, from 0 to 1. Null and empty texts, and all without a model, are scored like texts without words."""
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
-    ready = _features(docs.withColumn("stems", stems(text_col)))
+    ready = _features(docs.withColumn("terms", terms(text_col)))
     scored = model.setFeaturesCol("features").setProbabilityCol("p").setRawPredictionCol("").setPredictionCol("").transform(ready)
     return scored.select(*docs.columns, vector_to_array("p")[1].alias("score"))
