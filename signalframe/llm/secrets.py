@@ -1,18 +1,20 @@
 """Find secrets: fixed formats, and random strings told apart by Markov models.
 
 Assigned passwords, access keys and long hexadecimal strings are found by their
-formats. Two character models, one of random strings and one of ordinary
-identifiers, are trained on tokens of the corpus: those inside known secrets and
-those made of letters only. Any other long token whose characters follow each other
-as in random strings is reported too.
+formats. Two character models, one of random strings and one of ordinary words and
+identifiers, are trained on the corpus: on known secrets, mixed with strings of evenly
+drawn characters, and on all other text. Any other token of 12 characters or more whose
+characters follow each other as in random strings is reported too. Case is ignored, so
+that identifiers in camel case read as the words they consist of.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.text_spans import attach, find_spans, labelled, overlaps
+from signalframe.llm.text_spans import find_spans, labelled, overlaps
 from signalframe.session import shared_dir
 
 KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
@@ -21,8 +23,11 @@ VALUE = rf"""^{KEYWORD}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = "AKIA[A-Z0-9]{14,}+"
 HEX = "[0-9a-f]{16,}+"
 CHARACTERS = "[A-Za-z0-9+/_=-]"
-TOKEN = rf"(?:(?<!{CHARACTERS})|\G){CHARACTERS}{{20,}}+"
+TOKEN = rf"(?:(?<!{CHARACTERS})|\G){CHARACTERS}{{12,}}+"
 KINDS = ("assign", "access", "hex")
+#: Every pair of neighbouring letters and digits.
+PAIRS = "(?=([a-z0-9]{2}))"
+SYMBOLS = "0123456789abcdefghijklmnopqrstuvwxyz"
 #: Mean log-likelihood ratio per character from which a token counts as random.
 RANDOM = 0.5
 
@@ -39,11 +44,22 @@ def known_formats(text: Column) -> Column:
     )
 
 
-def _steps(tokens: DataFrame, *keep: str) -> DataFrame:
-    """Every pair of neighbouring characters of ``value``."""
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at")
-    pairs = tokens.select(*keep, "value", at)
-    return pairs.select(*keep, F.substring("value", F.col("at"), F.lit(1)).alias("a"), F.substring("value", F.col("at") + 1, F.lit(1)).alias("b"))
+def _pairs(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(PAIRS), 1)
+
+
+def _counts(pairs: DataFrame) -> np.ndarray:
+    """How often each character follows each other one. ``pairs``: column ``pair``, repeats included."""
+    counts = np.zeros((len(SYMBOLS),) * 2)
+    for pair, n in pairs.groupBy("pair").count().collect():
+        counts[SYMBOLS.index(pair[0]), SYMBOLS.index(pair[1])] = n
+    return counts
+
+
+def gains(secret: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of random to ordinary strings for every pair of characters."""
+    after = lambda n: (n + 1) / (n.sum(1, keepdims=True) + len(SYMBOLS))
+    return np.log((after(secret) + 1 / len(SYMBOLS)) / 2) - np.log(after(ordinary))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -56,22 +72,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     read = rows.select(
-        "id", F.xxhash64("text").alias("content"), known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, CHARACTERS + "{20}").alias("tokens")
+        "id", known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, CHARACTERS + "{12}").alias("tokens")
     ).checkpoint()
-    tokens = read.select("id", "content", "base", F.explode("tokens").alias("token")).select(
-        "id", "content", "token.first", "token.last", "token.value", overlaps(F.col("base"), F.col("token.first"), F.col("token.last")).alias("secret")
-    )
-    ordinary = F.col("value").rlike("^[A-Za-z]+$")
-    steps = _steps(tokens.where(F.col("secret") | ordinary), "secret").groupBy("a", "b").agg(
-        F.count_if("secret").alias("r"), F.count_if(~F.col("secret")).alias("o")
-    )
-    after = steps.groupBy("a").agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
-    chance = lambda n, total: F.log((n + 1) / (total + 67))
-    model = steps.join(after, "a").select(
-        "a", "b", (chance(F.col("r"), F.col("all_r")) - chance(F.col("o"), F.col("all_o"))).alias("gain")
-    )
-    open_ = _steps(tokens.where(~F.col("secret") & ~ordinary), "id", "content", "first", "last")
-    scored = open_.join(model, ["a", "b"], "left").groupBy("id", "content", "first", "last").agg(F.avg(F.coalesce("gain", F.lit(0.0))).alias("gain"))
-    span = F.struct("first", F.lit(len(KINDS)).alias("order"), "last", F.lit("random").alias("kind"))
-    found = scored.where(F.col("gain") >= RANDOM)
-    return attach(read, found.withColumn("span", span), "random").drop("content").withColumnRenamed("id", id_col)
+    known = lambda x: overlaps(F.col("base"), x["first"], x["last"])
+    secret = _counts(read.select(F.explode(F.filter("tokens", known)).alias("x")).select(F.explode(_pairs(F.col("x.value"))).alias("pair")))
+    every = _counts(rows.select(F.explode(_pairs(F.col("text"))).alias("pair")))
+    table = gains(secret, np.maximum(every - secret, 0))
+    table = F.split(F.lit(",".join(map(str, table.ravel()))), ",").cast("array<double>")
+
+    def code(char: Column) -> Column:
+        return F.ascii(char) - F.when(char >= "a", 87).otherwise(48)
+
+    def mean(value: Column) -> Column:
+        steps = F.transform(_pairs(value), lambda x: F.get(table, code(x) * len(SYMBOLS) + code(F.right(x, F.lit(1)))))
+        return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / F.greatest(F.size(steps), F.lit(1))
+
+    random = labelled("random", len(KINDS), F.col("tokens"), lambda x: ~known(x) & (mean(x["value"]) >= RANDOM))
+    return read.select(F.col("id").alias(id_col), "base", random.alias("random"))
