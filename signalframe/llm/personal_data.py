@@ -4,7 +4,7 @@ Emails, IP addresses, card and phone numbers are found by their formats. They se
 search for identifiers of unknown format: the words before a seed are patterns, the
 tokens after a pattern are its instances. A pattern is as reliable as its instances
 are, an instance as its best pattern, and a few rounds spread this over the graph.
-Tokens with digits that reliable patterns announce are reported as ``other``.
+Tokens with digits or inner signs that reliable patterns announce are reported as ``other``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ EMAIL = rf"(?:(?<!{LOCAL})|\G){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TOKEN = r"(?:(?<!\S)|\G)[^\s0-9]*+[0-9]\S*+"
+#: What a token has that plain words lack: a digit, an at sign, or a sign between letters.
+MARK = r"(?:[0-9@]|\p{L}[_./:#-]\p{L})"
+# A token runs on over groups of digits that single spaces, brackets or hyphens join.
+TOKEN = rf"(?<!\S)(?=\S*?{MARK})\S++(?:(?<=[0-9)\]-])\x20[(\[-]?[0-9]\S*+)*+"
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 SUPPORT = 10
@@ -72,7 +75,7 @@ def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    read = rows.select("id", F.xxhash64("text").alias("content"), known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, "[0-9]").alias("tokens")).checkpoint()
+    read = rows.select("id", F.xxhash64("text").alias("content"), known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, MARK).alias("tokens")).checkpoint()
     tokens = read.select("id", "content", "base", F.explode("tokens").alias("token")).select(
         "id", "content", F.col("token.first").alias("first"), F.col("token.last").alias("last"), F.xxhash64("token.value").alias("instance"),
         F.lower(F.regexp_extract("token.before", r"(\S+)\s*$", 1)).alias("pattern"),

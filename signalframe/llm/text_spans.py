@@ -13,7 +13,7 @@ def find_spans(text: Column, pattern: str, needs: str) -> Column:
     """All matches of ``pattern``, leftmost and without overlaps, as an array of structs.
 
     ``first`` and ``last`` (exclusive) count code points, ``value`` is the match and
-    ``before`` the end of the text between it and the match before. Only texts in which
+    ``before`` the end of the match before and of the text between the two. Only texts in which
     ``needs`` occurs, a cheaper pattern that every match contains, are searched.
     """
     found = F.struct(
@@ -23,9 +23,10 @@ def find_spans(text: Column, pattern: str, needs: str) -> Column:
     def place(state: Column, pair: Column) -> Column:
         first = state["at"] + F.length(pair["gaps"])
         last = first + F.length(pair["values"])
+        earlier = F.coalesce(F.get(state["spans"], F.size(state["spans"]) - 1)["value"], F.lit(""))
         span = F.struct(
             first.alias("first"), last.alias("last"), pair["values"].alias("value"),
-            F.right(pair["gaps"], F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(F.concat(F.right(earlier, F.lit(CONTEXT_CHARS)), pair["gaps"]), F.lit(CONTEXT_CHARS)).alias("before"),
         )
         return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
