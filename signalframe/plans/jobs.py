@@ -198,6 +198,12 @@ def _allowlisted(t: FleetTables) -> DataFrame:
     return S.calibrate_samples(t.recordings, channels, labels, samples)
 
 
+def _calibrated(t: FleetTables, names: list[str]) -> DataFrame:
+    """Calibrated rows of the named signals; the scans drop all others."""
+    keep = F.col("channel").isin(names)
+    return S.calibrate_samples(t.recordings, t.channels.where(keep), t.value_labels.where(keep), t.samples.where(keep))
+
+
 def duplicate_timestamp_report(spark: SparkSession, root: str) -> DataFrame:
     return ST.duplicate_timestamp_report(FleetTables(spark, root).samples)
 
