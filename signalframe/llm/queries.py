@@ -5,12 +5,15 @@ Every function takes (spark, folder) and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.byte_bpe import digest_round_trip, encode_documents
 from signalframe.llm.exact_topk import top_k
 from signalframe.llm import personal_data, secrets
+from signalframe.llm.sequence_packing import pack_documents
 from signalframe.llm.shingle_join import link_documents
 from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.text_spans import as_text
@@ -89,3 +92,22 @@ def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def report_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return _report(secrets.find_secrets(_table(spark, folder, "documents")), secrets.KINDS, "random")
+
+
+def digest_runs(found: DataFrame) -> DataFrame:
+    """The longest run of each text, and digests of all its runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(x["length"].alias("length"), -x["start"], -x["period"])))
+    lines = F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"]))
+    start, period = -F.col("longest")["col2"], -F.col("longest")["col3"]
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), F.col("longest.length").alias("length"), period.alias("period"),
+        F.floor(1000 * F.col("longest.length") / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, placed in sequences of 4,096 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
