@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Characters that a task works on at a time, unless one text is longer.
-BLOCK_CHARS = 2_000_000
+from signalframe.llm.word_tokens import blocks
+
+#: Bytes of text that a task works on at a time, unless one text is longer.
+BLOCK_BYTES = 2_000_000
 
 
 def lyndon_lengths(words: list[int]) -> list[int]:
@@ -155,11 +157,8 @@ def find_repeats(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            block = np.cumsum([len(text) for text in texts]) // BLOCK_CHARS
-            cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                yield search(batch["id"].slice(start, end - start), texts[start:end])
+            for part in blocks(batch, "text", BLOCK_BYTES):
+                yield search(part["id"], part["text"].to_pylist())
 
     key = T.StructField(id_col, rows.schema["id"].dataType)
     fields = T.StructType.fromDDL("runs array<struct<start: long, length: long, period: long>>, collapsed string")

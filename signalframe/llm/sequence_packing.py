@@ -11,7 +11,6 @@ any (best two fit). The same filling is repeated for as long as documents of its
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,44 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from signalframe.llm.shingle_join import saved
-
-#: Distinct words whose ids a task remembers, and the longest such word in bytes.
-KNOWN_WORDS = 400_000
-KNOWN_BYTES = 64
-
-
-@functools.lru_cache(maxsize=2)
-def _tokenizer(model: bytes) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """A tokenizer and its memory of words, one per Python worker."""
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
-
-
-def encode(model: bytes, texts: list[str]) -> list[bytes]:
-    """Token ids of every text as little-endian unsigned 32-bit integers, without special tokens.
-
-    The tokenizer must treat white space as a border between tokens and drop it, so that
-    each distinct word needs to be encoded once only.
-    """
-    tokenizer, known = _tokenizer(model)
-    split = [text.encode().split() for text in texts]
-    new = list(set().union(*split) - known.keys())
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list(set().union(*split))
-    for start in range(0, len(new), 10_000):
-        part = new[start : start + 10_000]
-        found = tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-        known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
-    ids = [b"".join(map(known.__getitem__, words)) for words in split]
-    for word in new:
-        if len(word) > KNOWN_BYTES:
-            del known[word]
-    return ids
+from signalframe.llm.word_tokens import blocks, word_tokenizer
 
 
 def _fill(counts: np.ndarray, room: int) -> dict[int, int]:
@@ -119,7 +83,7 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``. One that is longer than a sequence is
     cut into full pieces and a rest; others stay whole. ``tokenizer`` is the path of a
-    tokenizer file. Returns one row per piece: the id, ``piece`` (from 0), ``start`` (tokens of the document
+    tokenizer file that suits ``word_tokens``. Returns one row per piece: the id, ``piece`` (from 0), ``start`` (tokens of the document
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id``
     and ``offset`` (place in the sequence; pieces follow each other without gaps).
 
@@ -129,27 +93,29 @@ def pack_documents(
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(Path(tokenizer).read_bytes())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces with their number ``nth`` among those of the same length in the same task."""
+        words = word_tokenizer(shipped.value)
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-                texts = [text + end for text in encode(shipped.value, part["text"].to_pylist())]
-                sizes = np.array([len(text) // 4 for text in texts], np.int64)
+            for part in blocks(batch, "text"):
+                ids, sizes = words.encode(part["text"])
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                sizes = sizes + 1
                 pieces = -(-sizes // capacity)
-                row = np.repeat(np.arange(len(texts)), pieces)
+                row = np.repeat(np.arange(len(part)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(sizes[row] - start, capacity)
+                length = np.minimum(sizes[row] - piece * capacity, capacity)
                 nth = seen[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
                 seen += np.bincount(length, minlength=capacity + 1)
-                ids = [texts[r][4 * a : 4 * (a + n)] for r, a, n in zip(row, start, length)]
+                # Pieces follow each other in the array of all ids.
+                ends = pa.py_buffer(np.r_[0, 4 * np.cumsum(length)].astype(np.int32))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        id_col: part["id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": start, "length": length,
-                        "ids": pa.array(ids, pa.binary()), "task": pa.array(np.full(len(row), task), pa.int32()), "nth": nth,
+                        id_col: part["id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": piece * capacity, "length": length,
+                        "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, ends, pa.py_buffer(ids)]),
+                        "task": pa.array(np.full(len(row), task), pa.int32()), "nth": nth,
                     }
                 )
 
@@ -171,5 +137,6 @@ def pack_documents(
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = in_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    placed = pieces.join(earlier, ["length", "task"]).withColumn("place", place("length", F.col("earlier") + F.col("nth")))
+    # Its size is known once it is saved, so that a small one is sent to the tasks without a shuffle of the pieces.
+    placed = pieces.join(saved(earlier, "earlier"), ["length", "task"]).withColumn("place", place("length", F.col("earlier") + F.col("nth")))
     return placed.select(id_col, "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
