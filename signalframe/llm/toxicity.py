@@ -1,7 +1,8 @@
 """Score texts for toxicity with weak supervision.
 
-Words, word beginnings and, in scripts without spaces, letter n-grams that are far more
-frequent in documents marked toxic become voters. A generative model estimates from their agreements how accurate each voter is and how
+Words, word beginnings, patterns and, in scripts without spaces, letter n-grams that are far more
+frequent in documents marked toxic become voters. A generative model estimates from their
+agreements how accurate each voter is and how
 strongly voters repeat each other, and turns the votes on a document into the
 probability that it is toxic. A linear classifier over all of these terms learns from
 these probabilities and scores every document.
@@ -10,15 +11,17 @@ these probabilities and scores every document.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: About as many marked documents are used for training, chosen by the hash of their ids.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 18
+#: Training documents that a term must occur in to become a feature.
+SEEN = 5
 #: Correlation within a class from which voters count as repeating each other.
 REPEATS = 0.8
 #: Lengths of word beginnings, which also cover unseen inflected forms.
@@ -26,16 +29,30 @@ STEMS = (4, 6)
 #: Letters of scripts that put no spaces between words, and the lengths of their n-grams.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 GRAMS = (1, 2, 3, 4)
+#: Signs of abuse that no single word shows: letters replaced or parted by signs, words drawn out, and shouting.
+PATTERNS = {
+    "masked": r"\p{L}[*@#$!]+\p{L}",
+    "parted": r"(?<!\p{L})\p{L}(?:[.*_-]\p{L}){3,}(?!\p{L})",
+    "drawn out": r"(\p{L})\1{3,}",
+    "shouted": r"\p{Lu}{3,}(?:[\s!,]+\p{Lu}{3,}){2,}",
+    "exclaimed": r"[!?]{3,}",
+}
 
 
 def terms(text: Column | str) -> Column:
-    """Distinct words of a text, their beginnings (marked by a hyphen) and n-grams of unspaced letters."""
-    text = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    """What voters and features are made of, each once per text.
+
+    These are words, their beginnings (marked by a hyphen), n-grams of unspaced letters and
+    the names of patterns that occur (in angle brackets).
+    """
+    whole = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    text = F.lower(whole)
     words = F.array_distinct(F.split(text, rf"(?:[^\p{{L}}\p{{M}}]|{UNSPACED})+"))
     starts = [F.transform(F.filter(words, lambda x: F.length(x) >= n), lambda x: F.concat(F.left(x, F.lit(n)), F.lit("-"))) for n in STEMS]
     grams = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), 1) for n in GRAMS])
     grams = F.when(text.rlike(UNSPACED), grams).otherwise(F.array().cast("array<string>"))
-    return F.array_remove(F.array_distinct(F.concat(words, *starts, grams)), "")
+    held = F.array(*[F.when(whole.rlike(pattern), f"<{name}>").otherwise("") for name, pattern in PATTERNS.items()])
+    return F.array_remove(F.array_distinct(F.concat(words, *starts, grams, held)), "")
 
 
 def find_voters(marked: DataFrame) -> list[str]:
@@ -78,11 +95,7 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
     return guess
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(docs)
-
-
-def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LogisticRegressionModel | None:
+def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> PipelineModel | None:
     """Train on documents with a 0/1 column ``toxic``; None if no term tells toxic ones apart."""
     marked = marked.where("toxic is not null")
     share = min(1.0, TRAINING_ROWS / max(marked.count(), 1))
@@ -105,16 +118,25 @@ def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Lo
             "terms", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
                                        F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")
         ).select("terms", "x.*").where("weight > 0.001")
+        seen = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= SEEN)
+        known = [row.term for row in seen.select("term").orderBy("term").collect()]
+        features = CountVectorizerModel.from_vocabulary(known or voters, inputCol="terms", outputCol="features").setBinary(True)
+        ready = features.transform(soft).select("features", "label", "weight").persist()
         trainer = LogisticRegression(weightCol="weight", regParam=3e-4, elasticNetParam=1.0, maxIter=30)
-        return trainer.fit(_features(soft).persist())
+        model = trainer.fit(ready)
+        ready.unpersist()
+        return PipelineModel([features, model.setProbabilityCol("p").setRawPredictionCol("").setPredictionCol("")])
     finally:
         sample.unpersist()
 
 
-def score(docs: DataFrame, model: LogisticRegressionModel | None, text_col: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1. Null and empty texts, and all without a model, are scored like texts without words."""
+def score(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:
+    """Add ``score``, from 0 to 1, in place of a column of this name.
+
+    Null and empty texts, and all without a model, are scored like texts without words.
+    """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
-    ready = _features(docs.withColumn("terms", terms(text_col)))
-    scored = model.setFeaturesCol("features").setProbabilityCol("p").setRawPredictionCol("").setPredictionCol("").transform(ready)
-    return scored.select(*docs.columns, vector_to_array("p")[1].alias("score"))
+    ready = docs.select(F.struct(*[F.col(name) for name in docs.columns]).alias("doc"), terms(text_col).alias("terms"))
+    others = [F.col("doc")[name].alias(name) for name in docs.columns if name != "score"]
+    return model.transform(ready).select(*others, vector_to_array("p")[1].alias("score"))
