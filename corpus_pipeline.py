@@ -15,7 +15,7 @@ from signalframe.llm.personal_data import redact
 from signalframe.llm.shingle_join import link_documents, saved, small
 from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.tokenizer import rank_file
-from signalframe.llm.toxicity import fit, score
+from signalframe.llm.toxicity import fit, toxicity
 from signalframe.session import new_output_dir
 
 TOXIC = 0.7
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the ``labels`` table, finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("labelled"), "toxic")
     marked = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("labelled"))
-    return score(docs, fit(marked)).where(F.col("score") < TOXIC).select(docs.columns)
+    return docs.where(toxicity(fit(marked)) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

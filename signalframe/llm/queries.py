@@ -19,7 +19,7 @@ from signalframe.llm.source_mixing import mix_sources
 from signalframe.llm.text_spans import as_text
 from signalframe.llm.token_counts import count_tokens
 from signalframe.llm.tokenizer import rank_file
-from signalframe.llm.toxicity import fit, score
+from signalframe.llm.toxicity import fit, toxicity
 from signalframe.llm.url_filter import filter_urls
 
 URL_RULES = (
@@ -69,7 +69,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score(docs, fit(docs.join(labels, "doc_id")))
+    scored = docs.select("doc_id", toxicity(fit(docs.join(labels, "doc_id"))).alias("score"))
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -1,20 +1,23 @@
 """Score texts for toxicity with weak supervision.
 
-Words, word beginnings, patterns and, in scripts without spaces, letter n-grams that are far more
-frequent in documents marked toxic become voters. A generative model estimates from their
-agreements how accurate each voter is and how
-strongly voters repeat each other, and turns the votes on a document into the
-probability that it is toxic. A linear classifier over all of these terms learns from
-these probabilities and scores every document.
+Words, word beginnings, patterns and, in scripts without spaces, letter n-grams that are far
+more frequent in documents marked toxic become voters. A generative model estimates from their
+agreements how accurate each voter is and how strongly voters repeat each other, and turns the
+votes on a document into the probability that it is toxic. A linear classifier over all of
+these terms learns from these probabilities and scores every document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
 import numpy as np
-from pyspark.ml import PipelineModel
+import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,33 +29,46 @@ SEEN = 5
 REPEATS = 0.8
 #: Lengths of word beginnings, which also cover unseen inflected forms.
 STEMS = (4, 6)
-#: Letters of scripts that put no spaces between words, and the lengths of their n-grams.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WORD = regex.compile(r"[\p{L}\p{M}]+")
+#: Letters of scripts that put no spaces between words (Thai and Lao, Burmese, Khmer, kana, Han), and the lengths of their n-grams.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_RUN = regex.compile(f"[{UNSPACED}]+")
 GRAMS = (1, 2, 3, 4)
-#: Signs of abuse that no single word shows: letters replaced or parted by signs, words drawn out, and shouting.
+#: Signs of abuse that no single word shows: letters replaced or parted by signs, and shouting.
 PATTERNS = {
-    "masked": r"\p{L}[*@#$!]+\p{L}",
-    "parted": r"(?<!\p{L})\p{L}(?:[.*_-]\p{L}){3,}(?!\p{L})",
-    "drawn out": r"(\p{L})\1{3,}",
-    "shouted": r"\p{Lu}{3,}(?:[\s!,]+\p{Lu}{3,}){2,}",
-    "exclaimed": r"[!?]{3,}",
+    "<masked>": regex.compile(r"(?<=\p{L})[*@#$!]+(?=\p{L})"),
+    "<parted>": regex.compile(r"[.*_-]\p{L}[.*_-]\p{L}[.*_-]\p{L}(?!\p{L})"),
+    "<shouted>": regex.compile(r"\b\p{Lu}{3,}(?:[\s!,]+\p{Lu}{3,}){2,}"),
 }
 
 
-def terms(text: Column | str) -> Column:
-    """What voters and features are made of, each once per text.
+def terms(text: str) -> set[str]:
+    """What voters and features are made of.
 
     These are words, their beginnings (marked by a hyphen), n-grams of unspaced letters and
     the names of patterns that occur (in angle brackets).
     """
-    whole = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    text = F.lower(whole)
-    words = F.array_distinct(F.split(text, rf"(?:[^\p{{L}}\p{{M}}]|{UNSPACED})+"))
-    starts = [F.transform(F.filter(words, lambda x: F.length(x) >= n), lambda x: F.concat(F.left(x, F.lit(n)), F.lit("-"))) for n in STEMS]
-    grams = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), 1) for n in GRAMS])
-    grams = F.when(text.rlike(UNSPACED), grams).otherwise(F.array().cast("array<string>"))
-    held = F.array(*[F.when(whole.rlike(pattern), f"<{name}>").otherwise("") for name, pattern in PATTERNS.items()])
-    return F.array_remove(F.array_distinct(F.concat(words, *starts, grams, held)), "")
+    words, grams = set(WORD.findall(text.lower())), set()
+    if not text.isascii():
+        for word in [word for word in words if max(word) >= UNSPACED[0] and UNSPACED_RUN.search(word)]:
+            words.remove(word)
+            words.update(filter(None, UNSPACED_RUN.split(word)))
+            grams.update(run[at : at + n] for run in UNSPACED_RUN.findall(word) for n in GRAMS for at in range(len(run) - n + 1))
+    for n in STEMS:
+        grams.update([word[:n] + "-" for word in words if len(word) >= n])
+    return words | grams | {name for name, pattern in PATTERNS.items() if pattern.search(text)}
+
+
+def with_terms(marked: DataFrame, text_col: str = "text") -> DataFrame:
+    """``terms`` of each text and ``toxic``, whether it is marked 1."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(terms(text)) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"terms": pa.array(found, pa.list_(pa.string())), "toxic": batch["toxic"]})
+
+    rows = marked.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col("toxic") == 1).alias("toxic"))
+    return rows.mapInArrow(read, "terms array<string>, toxic boolean")
 
 
 def find_voters(marked: DataFrame) -> list[str]:
@@ -95,16 +111,28 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
     return guess
 
 
-def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> PipelineModel | None:
-    """Train on documents with a 0/1 column ``toxic``; None if no term tells toxic ones apart."""
+@dataclass
+class Classifier:
+    """Log-odds of toxicity for a text without terms, and what each term adds."""
+
+    start: float
+    weights: dict[str, float] = field(default_factory=dict)
+
+    def probability(self, text: str) -> float:
+        held = terms(text) & self.weights.keys()
+        return float(1 / (1 + np.exp(-np.clip(self.start + sum(map(self.weights.__getitem__, sorted(held))), -30, 30))))
+
+
+def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
+    """Train on documents with a 0/1 column ``toxic``. If no term tells toxic ones apart, none is found toxic."""
     marked = marked.where("toxic is not null")
     share = min(1.0, TRAINING_ROWS / max(marked.count(), 1))
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = marked.where(chosen).select(terms(text_col).alias("terms"), (F.col("toxic") == 1).alias("toxic")).persist()
+    sample = with_terms(marked.where(chosen), text_col).persist()
     try:
         voters = find_voters(sample)
         if not voters:
-            return None
+            return Classifier(-30.0)
         voted = sample.withColumn("votes", F.array_sort(F.array_intersect("terms", F.lit(voters))))
         patterns = voted.groupBy("votes").agg(F.count("*").alias("n"), F.count_if("toxic").alias("bad")).toPandas()
         counts, place = patterns["n"].to_numpy(float), {term: k for k, term in enumerate(voters)}
@@ -119,24 +147,23 @@ def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Pi
                                        F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")
         ).select("terms", "x.*").where("weight > 0.001")
         seen = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= SEEN)
-        known = [row.term for row in seen.select("term").orderBy("term").collect()]
-        features = CountVectorizerModel.from_vocabulary(known or voters, inputCol="terms", outputCol="features").setBinary(True)
+        known = sorted({row.term for row in seen.collect()} | set(voters))
+        features = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features").setBinary(True)
         ready = features.transform(soft).select("features", "label", "weight").persist()
         trainer = LogisticRegression(weightCol="weight", regParam=3e-4, elasticNetParam=1.0, maxIter=30)
         model = trainer.fit(ready)
         ready.unpersist()
-        return PipelineModel([features, model.setProbabilityCol("p").setRawPredictionCol("").setPredictionCol("")])
+        weights = model.coefficients.toArray()
+        return Classifier(float(model.intercept), {known[at]: float(weights[at]) for at in np.flatnonzero(weights)})
     finally:
         sample.unpersist()
 
 
-def score(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, in place of a column of this name.
+def toxicity(model: Classifier, text: Column | str = "text") -> Column:
+    """Probability that a text is toxic. Null and empty texts are scored like texts without words."""
 
-    Null and empty texts, and all without a model, are scored like texts without words.
-    """
-    if model is None:
-        return docs.withColumn("score", F.lit(0.0))
-    ready = docs.select(F.struct(*[F.col(name) for name in docs.columns]).alias("doc"), terms(text_col).alias("terms"))
-    others = [F.col("doc")[name].alias(name) for name in docs.columns if name != "score"]
-    return model.transform(ready).select(*others, vector_to_array("p")[1].alias("score"))
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.probability(text or "") for text in texts], dtype=float)
+
+    return score(text)
