@@ -33,13 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by a key of their own, written once, because ids can be missing or repeated.
     """
-    keyed = saved(docs.withColumn("row", F.monotonically_increasing_id()), "keyed")
-    linked = link_documents(keyed, words=5, percent=80, id_col="row").select("row", "component_id")
-    linked = saved(linked.join(keyed.select("row", "doc_id"), "row"), "linked")
+    keyed = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed")
+    linked = link_documents(keyed.select("row", "doc.text"), words=5, percent=80, id_col="row").select("row", "component_id")
+    linked = saved(linked.join(keyed.select("row", "doc.doc_id"), "row"), "linked")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first")
     groups = linked.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
     copies = linked.join(small(saved(groups, "groups")), "component_id").where("row != first").select("row")
-    return keyed.join(small(saved(copies, "copies")), "row", "left_anti").select(docs.columns)
+    return keyed.join(small(saved(copies, "copies")), "row", "left_anti").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +54,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rounded up or down by the hash of the document, with the chance that keeps its mean.
     Equal rows share one key and the mean of what is taken from them.
     """
-    keyed = docs.withColumn("key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "source", "text"))
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "source", "text").alias("key")
+    keyed = docs.select(key, F.struct("*").alias("doc"))
     chance = F.pmod(F.xxhash64("key", F.lit("round")), F.lit(1 << 20)) / (1 << 20)
-    plan = mix_sources(keyed, id_col="key").where("size > 0").groupBy("key").agg((F.sum("taken") / F.sum("size")).alias("ratio"))
+    plan = mix_sources(keyed.select("key", "doc.source", "doc.text"), id_col="key")
+    plan = plan.where("size > 0").groupBy("key").agg((F.sum("taken") / F.sum("size")).alias("ratio"))
     times = plan.select("key", F.floor(F.col("ratio") + chance).cast("int").alias("times")).where("times > 0")
-    return keyed.join(times, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    return keyed.join(times, "key").select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.text_spans import attach, find_spans, labelled, overlaps
+from signalframe.llm.text_spans import attach, bound, find_spans, in_blocks, labelled, mark_known, scan
 from signalframe.session import shared_dir
 
 # A match starts where a run of its first characters does, or at the end of the match
@@ -75,11 +75,11 @@ def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    read = rows.select("id", F.xxhash64("text").alias("content"), known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, MARK).alias("tokens")).checkpoint()
-    tokens = read.select("id", "content", "base", F.explode("tokens").alias("token")).select(
+    read = rows.select("id", F.xxhash64("text").alias("content"), known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, MARK, with_word=True).alias("tokens")).checkpoint()
+    tokens = read.select("id", "content", F.explode(mark_known(F.col("tokens"), F.col("base"))).alias("token")).select(
         "id", "content", F.col("token.first").alias("first"), F.col("token.last").alias("last"), F.xxhash64("token.value").alias("instance"),
-        F.lower(F.regexp_extract("token.before", r"(\S+)\s*$", 1)).alias("pattern"),
-        overlaps(F.col("base"), F.col("token.first"), F.col("token.last")).alias("seed"),
+        F.lower("token.before").alias("pattern"),
+        F.col("token.known").alias("seed"),
     )
     graph = tokens.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")).where("pattern != ''")
     belief = graph.groupBy("instance").agg(F.max("seed").alias("belief"))
@@ -100,16 +100,22 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     found = found.where(F.size("found") > 0).groupBy("content").agg(F.first("found").alias("found"))
     text = F.col("doc")[text_col]
 
-    def cut(state: Column, span: Column) -> Column:
-        new = span["first"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, span["first"] - state["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.greatest(state["at"], span["last"]).alias("at"), F.when(new, F.concat(state["parts"], F.array(piece))).otherwise(state["parts"]).alias("parts")
+    def keep(at: Column, span: Column) -> Column:
+        piece = F.struct(at.alias("first"), span["first"].alias("last"), span["kind"].alias("kind"))
+        return F.struct(F.greatest(at, span["last"]).alias("carry"), F.when(span["first"] >= at, piece).alias("out"))
+
+    def write(part: Column) -> Column:
+        """The texts of a block's pieces, cut from the stretch of the text that they share."""
+        start = part[0]["first"]
+        stretch = F.substring(text, start + 1, F.element_at(part, -1)["last"] - start)
+        texts = lambda held: F.transform(
+            part, lambda x: F.concat(F.substring(held, x["first"] - start + 1, x["last"] - x["first"]), F.lit("<"), x["kind"], F.lit(">"))
         )
+        return F.array_join(bound(stretch, texts), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate("found", start, cut)
-    clean = F.transform(F.array(done), lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))[0]
+    kept = F.filter(scan(F.col("found"), F.lit(0), keep, "struct<first: int, last: int, kind: string>"), lambda x: x.isNotNull())
+    rest = F.substring(text, F.array_max(F.transform("found", lambda x: x["last"])) + 1, F.length(text))
+    clean = F.concat(F.array_join(F.transform(bound(kept, in_blocks), write), ""), rest)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(text_col).alias("content")).join(found, "content", "left")
     changed = F.when(F.col("found").isNull(), text).otherwise(clean)
     return rows.select(*[(changed if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns])

@@ -73,20 +73,20 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def _report(found: DataFrame, kinds: tuple[str, ...], more: str) -> DataFrame:
-    """Counts by kind, a digest of the spans of known formats and all spans as text."""
+def _report(found: DataFrame, kinds: tuple[str, ...], more: str, by_kind: bool = False) -> DataFrame:
+    """Counts by kind, a digest of the spans of known formats and all spans as text, by position or first by kind."""
     held = F.transform("base", lambda x: x["kind"])
     counts = [
         (F.size("base") - F.size(F.array_remove(held, kind))).cast("long").alias(f"n_{kind}") for kind in kinds
     ]
-    digest = F.sha2(as_text(F.col("base")), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, as_text(F.concat("base", more)).alias("spans"))
+    digest, every = F.sha2(as_text(F.col("base")), 256).alias("base_sha256"), F.concat("base", more)
+    return found.select("doc_id", *counts, digest, as_text(every if by_kind else F.array_sort(every)).alias("spans"))
 
 
 def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
-    return _report(found, personal_data.KINDS, "other")
+    return _report(found, personal_data.KINDS, "other", by_kind=True)
 
 
 def report_secrets(spark: SparkSession, folder: str) -> DataFrame:

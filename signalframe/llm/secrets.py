@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.text_spans import find_spans, labelled, overlaps
+from signalframe.llm.text_spans import find_spans, labelled, mark_known
 from signalframe.session import shared_dir
 
 KEYWORD = "(?i:password|passwd|secret|token|api_?key)"
@@ -74,8 +74,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read = rows.select(
         "id", known_formats(F.col("text")).alias("base"), find_spans(F.col("text"), TOKEN, CHARACTERS + "{12}").alias("tokens")
     ).checkpoint()
-    known = lambda x: overlaps(F.col("base"), x["first"], x["last"])
-    secret = _counts(read.select(F.explode(F.filter("tokens", known)).alias("x")).select(F.explode(_pairs(F.col("x.value"))).alias("pair")))
+    read = read.withColumn("tokens", mark_known(F.col("tokens"), F.col("base")))
+    secret = _counts(read.select(F.explode("tokens").alias("x")).where("x.known").select(F.explode(_pairs(F.col("x.value"))).alias("pair")))
     every = _counts(rows.select(F.explode(_pairs(F.col("text"))).alias("pair")))
     table = gains(secret, np.maximum(every - secret, 0))
     table = F.split(F.lit(",".join(map(str, table.ravel()))), ",").cast("array<double>")
@@ -87,5 +87,5 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         steps = F.transform(_pairs(value), lambda x: F.get(table, code(x) * len(SYMBOLS) + code(F.right(x, F.lit(1)))))
         return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x) / F.greatest(F.size(steps), F.lit(1))
 
-    random = labelled("random", len(KINDS), F.col("tokens"), lambda x: ~known(x) & (mean(x["value"]) >= RANDOM))
+    random = labelled("random", len(KINDS), F.col("tokens"), lambda x: ~x["known"] & (mean(x["value"]) >= RANDOM))
     return read.select(F.col("id").alias(id_col), "base", random.alias("random"))

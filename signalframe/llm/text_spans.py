@@ -6,34 +6,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<first: int, last: int, value: string, before: string>"
-CONTEXT_CHARS = 60
+#: Elements that are gathered before they are appended to the rest, so that long arrays aren't copied for each one.
+BLOCK = 128
 
 
-def find_spans(text: Column, pattern: str, needs: str) -> Column:
+def in_blocks(items: Column) -> Column:
+    """An array as an array of arrays, the last of which may be shorter or empty."""
+    last = F.greatest(F.floor((F.size(items) - 1) / BLOCK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def scan(items: Column, carry: Column, step, out: str) -> Column:
+    """What ``step(carry, item)`` puts out for each item, in order.
+
+    It returns a struct of the next ``carry`` and ``out``, which is of the SQL type given.
+    """
+    empty = F.array().cast(f"array<{out}>")
+
+    def one(state: Column, item: Column) -> Column:
+        add = lambda new: F.struct(new["carry"].alias("carry"), F.concat(state["done"], F.array(new["out"])).alias("done"))
+        return bound(step(state["carry"], item), add)
+
+    def block(state: Column, part: Column) -> Column:
+        start = F.struct(state["carry"].alias("carry"), empty.alias("done"))
+        add = lambda new: F.struct(new["carry"].alias("carry"), F.concat(state["done"], F.array(new["done"])).alias("done"))
+        return bound(F.aggregate(part, start, one), add)
+
+    start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{out}>>").alias("done"))
+    return F.flatten(F.aggregate(bound(items, in_blocks), start, block)["done"])
+
+
+def _last_word(text: Column) -> Column:
+    return F.reverse(F.regexp_extract(F.reverse(text), r"^\s*(\S+)", 1))
+
+
+def find_spans(text: Column, pattern: str, needs: str, with_word: bool = False) -> Column:
     """All matches of ``pattern``, leftmost and without overlaps, as an array of structs.
 
     ``first`` and ``last`` (exclusive) count code points, ``value`` is the match and
-    ``before`` the end of the match before and of the text between the two. Only texts in which
-    ``needs`` occurs, a cheaper pattern that every match contains, are searched.
+    ``before``, if wanted, the last word before it. Only texts in which ``needs`` occurs, a
+    cheaper pattern that every match contains, are searched.
     """
     found = F.struct(
         F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("values")
     )
 
-    def place(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gaps"])
+    def place(carry: Column, pair: Column) -> Column:
+        first = carry["at"] + F.length(pair["gaps"])
         last = first + F.length(pair["values"])
-        earlier = F.coalesce(F.get(state["spans"], F.size(state["spans"]) - 1)["value"], F.lit(""))
-        span = F.struct(
-            first.alias("first"), last.alias("last"), pair["values"].alias("value"),
-            F.right(F.concat(F.right(earlier, F.lit(CONTEXT_CHARS)), pair["gaps"]), F.lit(CONTEXT_CHARS)).alias("before"),
-        )
-        return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    pairs = F.transform(F.array(found), lambda x: F.arrays_zip(F.slice(x["gaps"], 1, F.size(x["values"])), x["values"]))[0]
+        word = _last_word(F.concat(carry["value"], pair["gaps"])) if with_word else F.lit(None).cast("string")
+        span = F.struct(first.alias("first"), last.alias("last"), pair["values"].alias("value"), word.alias("before"))
+        return F.struct(F.struct(last.alias("at"), pair["values"].alias("value")).alias("carry"), span.alias("out"))
+
+    pairs = bound(found, lambda x: F.arrays_zip(F.slice(x["gaps"], 1, F.size(x["values"])), x["values"]))
     pairs = F.transform(pairs, lambda x: F.struct(x["0"].alias("gaps"), x["values"].alias("values")))
-    return F.when(text.rlike(needs), F.aggregate(pairs, start, place)["spans"]).otherwise(F.array().cast(f"array<{SPAN}>"))
+    spans = scan(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("value")), place, SPAN)
+    return F.when(text.rlike(needs), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def labelled(kind: str, order: int, spans: Column, keep) -> Column:
@@ -49,8 +82,19 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["first"], x["last"])), ",")
 
 
-def overlaps(spans: Column, first: Column, last: Column) -> Column:
-    return F.exists(spans, lambda x: (x["first"] < last) & (x["last"] > first))
+def mark_known(tokens: Column, spans: Column) -> Column:
+    """Tokens with ``known``, whether any of the spans overlaps them."""
+
+    def summed(part: Column) -> Column:
+        first, last = F.transform(part, lambda x: x["first"]), F.transform(part, lambda x: x["last"])
+        return F.struct(F.array_min(first).alias("first"), F.array_max(last).alias("last"), part.alias("spans"))
+
+    def mark(parts: Column) -> Column:
+        meets = lambda x, token: (x["first"] < token["last"]) & (x["last"] > token["first"])
+        known = lambda token: F.exists(parts, lambda part: meets(part, token) & F.exists(part["spans"], lambda x: meets(x, token)))
+        return F.transform(tokens, lambda token: token.withField("known", F.coalesce(known(token), F.lit(False))))
+
+    return bound(F.transform(bound(spans, in_blocks), summed), mark)
 
 
 def attach(read: DataFrame, more: DataFrame, column: str) -> DataFrame:
