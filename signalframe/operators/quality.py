@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.operators.catalog import decoded_channels
-from signalframe.operators.recordings import decoded
+from signalframe.operators.recordings import MF4_FILES_SQL, decoded, output_names
+from signalframe.operators.samples import distinct_samples
 from signalframe.operators.signals import signal_table
 
 
@@ -102,3 +103,54 @@ def compare_two_recordings(channels: DataFrame, left_file_id: int, right_file_id
         F.lit(left_file_id).cast("long").alias("left_file_id"), F.lit(right_file_id).cast("long").alias("right_file_id"),
         "channel", F.when(F.col("left"), "left").otherwise("right").alias("only_in"),
     )
+
+
+def compare_resent_uploads(files: DataFrame, recordings: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each upload against the first one with the same output name, sample by sample.
+
+    Samples match by channel and ``seq``. What only the first upload has follows from the counts, so
+    its samples are joined once for all later uploads.
+    """
+    named = output_names(files).where("duplicate").select("file_id", "output_name")
+    uploads = named.join(files.select("file_id", "modified_at"), "file_id").join(decoded(recordings), "file_id", "left_semi")
+    first = uploads.groupBy("output_name").agg(F.min(F.struct("modified_at", "file_id"))["file_id"].alias("first_file_id"))
+    pairs = uploads.join(first, "output_name").where("file_id != first_file_id").select("file_id", "first_file_id", "output_name")
+    value = F.struct("t", "raw_int", "raw_float", "raw_bytes", "valid")
+    rows = distinct_samples(samples).select("file_id", "channel", "seq", value.alias("value"))
+    originals = rows.join(pairs.select(F.col("first_file_id").alias("file_id")), "file_id", "left_semi").withColumnsRenamed(
+        {"file_id": "first_file_id", "value": "original"}
+    )
+    sizes = originals.groupBy("first_file_id").agg(F.count("*").alias("n_first"))
+    met = rows.join(pairs, "file_id").join(originals, ["first_file_id", "channel", "seq"], "left")
+    counts = met.groupBy("file_id").agg(
+        F.count_if(F.col("original").isNotNull() & F.col("value").eqNullSafe(F.col("original"))).alias("equal"),
+        F.count_if(F.col("original").isNotNull() & ~F.col("value").eqNullSafe(F.col("original"))).alias("different"),
+        F.count_if(F.col("original").isNull()).alias("added"),
+    )
+    known = lambda name: F.coalesce(name, F.lit(0))
+    missing = known("n_first") - known("equal") - known("different")
+    return pairs.join(counts, "file_id", "left").join(sizes, "first_file_id", "left").select(
+        "file_id", "first_file_id", "output_name", known("equal").alias("n_equal"), known("different").alias("n_different"),
+        missing.alias("n_missing"), known("added").alias("n_added"),
+        ((known("different") == 0) & (missing == 0) & (known("added") == 0)).alias("identical"),
+    )
+
+
+COMPARE_RESENT_UPLOADS_SQL = f"""
+WITH {MF4_FILES_SQL}, up AS (
+  SELECT n.file_id, n.output_name, first_value(n.file_id) OVER (PARTITION BY n.output_name ORDER BY n.modified_at, n.file_id) AS first_file_id
+  FROM named n JOIN recordings r USING (file_id) WHERE r.decode_error IS NULL
+), s AS (SELECT DISTINCT * FROM samples),
+a AS (SELECT u.file_id, channel, seq, t, raw_int, raw_float, raw_bytes, valid FROM up u JOIN s ON s.file_id = u.file_id WHERE u.file_id <> first_file_id),
+b AS (SELECT u.file_id, channel, seq, t, raw_int, raw_float, raw_bytes, valid FROM up u JOIN s ON s.file_id = u.first_file_id WHERE u.file_id <> first_file_id),
+j AS (
+  SELECT coalesce(a.file_id, b.file_id) AS file_id, a.seq IS NULL AS missing, b.seq IS NULL AS added,
+         (a.t, a.raw_int, a.raw_float, a.raw_bytes, a.valid) IS NOT DISTINCT FROM (b.t, b.raw_int, b.raw_float, b.raw_bytes, b.valid) AS same
+  FROM a FULL JOIN b ON a.file_id = b.file_id AND a.channel = b.channel AND a.seq = b.seq
+)
+SELECT u.file_id, u.first_file_id, u.output_name,
+       count(*) FILTER (NOT missing AND NOT added AND same) AS n_equal, count(*) FILTER (NOT missing AND NOT added AND NOT same) AS n_different,
+       count(*) FILTER (missing) AS n_missing, count(*) FILTER (added) AS n_added,
+       count(*) FILTER (missing OR added OR NOT same) = 0 AS identical
+FROM up u LEFT JOIN j USING (file_id) WHERE u.file_id <> u.first_file_id GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ small and keeps a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import naming as N
@@ -225,26 +225,29 @@ WHERE r.start_time IS NOT NULL AND n.name_time IS NOT NULL
 """
 
 
+#: Missing indices that are listed at a time.
+GAP_BLOCK = 10_000
+
+
 def file_index_gaps(files: DataFrame) -> DataFrame:
     """File indices missing between the smallest and largest of a ring buffer.
 
     Only neighbouring present indices are compared, so the work is the number
     of present files plus the number of missing indices, never the full range.
+    A wide gap is listed in blocks, so that it never is one array.
     """
     parsed = parse_file_names(files).where(
         F.col("vin").isNotNull() & F.col("ring_buffer").isNotNull() & F.col("file_index").rlike("^F[0-9]+$")
     )
-    numbers = (
-        parsed.select("vin", "ring_buffer", F.substring("file_index", 2, 1 << 30).try_cast("int").alias("n"))
-        .where(F.col("n").isNotNull())
-        .distinct()
-    )
+    # Missing indices are ints, so all numbers beyond that range end a gap at the same place.
+    beyond = F.lit(1 << 31).cast("decimal(38,0)")
+    number = F.least(F.coalesce(F.substring("file_index", 2, 1 << 30).try_cast("decimal(38,0)"), beyond), beyond)
+    numbers = parsed.select("vin", "ring_buffer", number.cast("bigint").alias("n")).distinct()
     w = Window.partitionBy("vin", "ring_buffer").orderBy("n")
-    return (
-        numbers.withColumn("next_n", F.lead("n").over(w))
-        .where(F.col("next_n") - F.col("n") > 1)
-        .select("vin", "ring_buffer", F.explode(F.sequence(F.col("n") + 1, F.col("next_n") - 1)).alias("missing_index"))
-    )
+    gaps = numbers.withColumn("last", F.lead("n").over(w) - 1).where(F.col("last") > F.col("n"))
+    blocks = gaps.select("vin", "ring_buffer", "last", F.explode(F.sequence(F.col("n") + 1, F.col("last"), F.lit(GAP_BLOCK).cast("bigint"))).alias("first"))
+    block = F.sequence(F.col("first"), F.least(F.col("last"), F.col("first") + (GAP_BLOCK - 1)))
+    return blocks.select("vin", "ring_buffer", F.explode(block.cast("array<int>")).alias("missing_index"))
 
 
 FILE_INDEX_GAPS_SQL = f"""
@@ -280,7 +283,3 @@ def recording_meta(files: DataFrame, recordings: DataFrame) -> DataFrame:
     return decoded(recordings).select(
         "file_id", N.round_to_millis("start_time").alias("start_time"), F.col("start_time").alias("start_time_us")
     ).join(file_names(files), "file_id", "left")
-
-
-def vin_of_file(files: DataFrame) -> Column:
-    return N.vehicle_id(N.base_name("path"))

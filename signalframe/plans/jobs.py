@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalframe.operators import recordings as R
 from signalframe.operators import audit as A
 from signalframe.operators import catalog as C
+from signalframe.operators import driving as D
 from signalframe.operators import quality as Q
 from signalframe.operators import samples as S
 from signalframe.operators import stats as ST
@@ -345,3 +346,34 @@ def compare_two_recordings(
         left_file_id = ends.fewest if left_file_id is None else left_file_id
         right_file_id = ends.most if right_file_id is None else right_file_id
     return Q.compare_two_recordings(channels, left_file_id, right_file_id)
+
+
+def marker_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Allowlisted signals up to five seconds before and after each marker that the driver set."""
+    t = FleetTables(spark, root)
+    return D.marker_windows(_calibrated(t, [D.MARKER_SIGNAL]), _allowlisted(t))
+
+
+def engine_operating_map(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return D.engine_operating_map(t.recording_files, _calibrated(t, [D.SPEED_SIGNAL, D.TORQUE_SIGNAL]))
+
+
+def typical_operating_points(spark: SparkSession, root: str) -> DataFrame:
+    return D.typical_operating_points(_calibrated(FleetTables(spark, root), [D.SPEED_SIGNAL, D.TORQUE_SIGNAL]))
+
+
+def signal_correlations(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return D.signal_correlations(t.recording_files, _allowlisted(t))
+
+
+def stitch_vehicle_series(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    calibrated = S.calibrate_samples(t.recordings, t.channels, t.value_labels, t.samples)
+    return D.stitch_vehicle_series(t.recording_files, t.recordings, calibrated)
+
+
+def compare_resent_uploads(spark: SparkSession, root: str) -> DataFrame:
+    t = FleetTables(spark, root)
+    return Q.compare_resent_uploads(t.recording_files, t.recordings, t.samples)
