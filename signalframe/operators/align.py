@@ -9,18 +9,17 @@ Filling is one ordered pass per signal: the signal's calibrated rows and its
 timeline points are interleaved by time and the last known value is carried
 forward with a cumulative window, never with an unbounded-following frame.
 
-The wide layout is built from the long table by Spark's two-phase pivot:
-numbers are first grouped by (file_id, t, column) and then spread with a
-hash lookup, so the cost per sample does not grow with the number of
-columns. Text columns, which are few, take a second pivot joined on the same
-keys and partitioning.
+The wide layout is filled by the tasks themselves: cells are sorted by recording
+and time and scattered into Arrow columns, so the plan stays the same however many
+columns the fleet has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,8 @@ from signalframe.operators.samples import (
     master_timeline,
 )
 from signalframe.functions import naming as N
+from signalframe.session import saved_table
+from signalframe.sources.wide_rows import ARROW_TYPES, quoted, recording_stream, wide_tables
 
 META_COLUMNS = ["vin", "ring_buffer", "file_index", "start_time", "t"]
 
@@ -389,17 +390,22 @@ FROM recordings r LEFT JOIN n USING (file_id) WHERE r.decode_error IS NULL
 """
 
 
+# Buckets that the fleet's column names are compared in.
+NAME_BUCKETS = 64
+
+
 def schema_diff(recordings: DataFrame, channels: DataFrame, value_labels: DataFrame, samples: DataFrame) -> DataFrame:
     """Columns that other staged files have and a recording's file lacks.
 
-    The union of column names is schema-sized; it is inlined and each
-    recording is expanded over it, then compared with an anti join.
+    The distinct column names are spread over the recordings through a few buckets, as they
+    can be too many for one array.
     """
     cols = channel_columns(recordings, channels, value_labels, samples).select("file_id", "column_name")
-    names = sorted(r[0] for r in cols.select("column_name").distinct().collect())
-    expanded = decoded(recordings).select("file_id", F.explode(F.array(*[F.lit(n) for n in names]).cast(
-        "array<string>")).alias("column_name"))
-    return expanded.join(cols, ["file_id", "column_name"], "left_anti")
+    bucket = F.pmod(F.xxhash64("column_name"), F.lit(NAME_BUCKETS))
+    names = cols.select("column_name").distinct().groupBy(bucket.alias("bucket")).agg(F.collect_list("column_name").alias("names"))
+    buckets = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(NAME_BUCKETS - 1).cast("bigint")))
+    expanded = decoded(recordings).select("file_id", buckets.alias("bucket")).join(names, "bucket")
+    return expanded.select("file_id", F.explode("names").alias("column_name")).join(cols, ["file_id", "column_name"], "left_anti")
 
 
 SCHEMA_DIFF_SQL = f"""
@@ -412,11 +418,12 @@ WHERE r.decode_error IS NULL
 
 @dataclass(frozen=True)
 class WideColumn:
-    """One signal column of a wide write: its name, Spark type and value source."""
+    """One signal column of the wide layout: its name, Spark type, value source and the number of channels it holds."""
 
     name: str
     type: str
     source: str
+    channels: int = 0
 
 
 def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
@@ -426,7 +433,7 @@ def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
     name is text in some recordings and numeric in others, its text goes to
     '<name>__text'. Names that differ only in case are told apart with '__k'
     suffixes in binary order, because Spark resolves names case-insensitively.
-    Returns the schema (collected: it is schema-sized) and a mapping
+    ``columns`` is read twice. Returns the schema (collected: it is schema-sized) and a mapping
     (file_id, channel, kind, target) with kind 'num' or 'text'.
     """
     rank = F.create_map(*[x for k, v in TYPE_RANK.items() for x in (F.lit(k), F.lit(v))])
@@ -439,14 +446,14 @@ def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
         .otherwise(F.col("column_name")).alias("logical"),
     )
     summary = routed.groupBy("logical").agg(
-        F.max(F.when(F.col("kind") == "num", rank[F.col("column_type")])).alias("num_rank")
+        F.max(F.when(F.col("kind") == "num", rank[F.col("column_type")])).alias("num_rank"), F.count("*").alias("channels")
     ).collect()
     inverse = {v: k for k, v in TYPE_RANK.items()}
     logical = sorted(summary, key=lambda r: r["logical"])
     final = dict(zip([r["logical"] for r in logical], _case_unique([r["logical"] for r in logical])))
     schema = [
-        WideColumn(final[r["logical"]], "string", "text") if r["num_rank"] is None
-        else WideColumn(final[r["logical"]], inverse[r["num_rank"]], "num")
+        WideColumn(final[r["logical"]], "string", "text", r["channels"]) if r["num_rank"] is None
+        else WideColumn(final[r["logical"]], inverse[r["num_rank"]], "num", r["channels"])
         for r in logical
     ]
     renamed = {k: v for k, v in final.items() if k != v}
@@ -454,8 +461,7 @@ def wide_schema(columns: DataFrame) -> tuple[list[WideColumn], DataFrame]:
     if renamed:
         lookup = F.create_map(*[x for k, v in renamed.items() for x in (F.lit(k), F.lit(v))])
         target = F.coalesce(lookup[F.col("logical")], F.col("logical"))
-    mapping = routed.select("file_id", "channel", "kind", target.alias("target")).persist(StorageLevel.MEMORY_AND_DISK)
-    return schema, mapping
+    return schema, routed.select("file_id", "channel", "kind", target.alias("target"))
 
 
 def _case_unique(names: list[str]) -> list[str]:
@@ -470,138 +476,65 @@ def _case_unique(names: list[str]) -> list[str]:
     return [out[n] for n in names]
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _wide_values() -> dict[str, Column]:
-    """Calibrated value that fills a wide column of each Spark type."""
-    return {
-        "int": F.col("int_value").cast("int"),
-        "bigint": F.col("int_value"),
-        "double": F.coalesce(F.col("float_value"), F.col("int_value").cast("double")),
-        "string": F.col("text_value"),
-    }
-
-
-# Largest number of signal columns a group of recordings shares in one pivot.
-WIDTH_BUDGET = 512
-
-
-def _pivot_types(cells: DataFrame, timeline: DataFrame, schema: list[WideColumn]) -> DataFrame:
-    """Spread cells into one column per schema entry, one pivot per output type.
-
-    Each pivot has a single aggregate, so its output columns already carry
-    their final names and types; all pivots are grouped by (file_id, t) like
-    the timeline, so joining them needs no new shuffle.
-    """
-    out = timeline.select("file_id", "t")
-    for spark_type, value in _wide_values().items():
-        names = [c.name for c in schema if c.type == spark_type]
-        if not names:
-            continue
-        kind = "text" if spark_type == "string" else "num"
-        mine = (F.col("kind") == kind) & F.col("target").isin(names)
-        rows = (
-            cells.where(mine)
-            .select("file_id", "t", "target", F.when(mine, value).alias("v"))
-            .where(F.col("v").isNotNull())
-        )
-        pivoted = rows.groupBy("file_id", "t").pivot("target", names).agg(F.first("v"))
-        out = out.join(pivoted, ["file_id", "t"], "left")
-    return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
-
+# Columns that travel together, and the cells of such blocks that a task builds at a time.
+BLOCK_COLUMNS, BATCH_CELLS = 32, 4_000_000
 
-def schema_classes(mapping: DataFrame, timeline: DataFrame, budget: int = WIDTH_BUDGET):
-    """Group recordings into classes whose union of columns stays within a budget.
 
-    Recordings with the same set of columns share a signature; the distinct
-    sets are schema-sized, so they are collected and packed greedily, widest
-    first. A set wider than the budget forms a class of its own. Returns the
-    classes (sets of column names) and a per-recording table (file_id, class_id).
-    """
-    per_file = (
-        timeline.select("file_id").distinct()
-        .join(mapping.groupBy("file_id").agg(F.sort_array(F.collect_set("target")).alias("names")), "file_id", "left")
-        .select("file_id", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
-        .withColumn("signature", F.sha2(F.concat_ws("\u0001", "names"), 256))
-    )
-    sets = per_file.groupBy("signature").agg(F.first("names").alias("names")).collect()
-    classes: list[set[str]] = []
-    assignment = []
-    for row in sorted(sets, key=lambda r: (-len(r["names"]), r["signature"])):
-        names = set(row["names"])
-        for k, members in enumerate(classes):
-            if len(members | names) <= budget:
-                members |= names
-                assignment.append((row["signature"], k))
-                break
-        else:
-            classes.append(set(names))
-            assignment.append((row["signature"], len(classes) - 1))
-    spark = mapping.sparkSession
-    table = spark.createDataFrame(assignment, "signature string, class_id int")
-    return classes, per_file.join(table, "signature").select("file_id", "class_id")
-
-
-def wide_frames(
-    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
-    budget: int = WIDTH_BUDGET,
-) -> list[tuple[list[WideColumn], DataFrame]]:
-    """Wide frames, one per class of recordings with similar columns.
-
-    A pivot's aggregation buffer is as wide as its schema for every timeline
-    point, so recordings are pivoted in classes (see ``schema_classes``):
-    a recording with thousands of channels does not widen the rows of the
-    narrow ones. Names and types come from the fleet-wide ``schema``.
-    """
-    timeline = timeline.persist(StorageLevel.MEMORY_AND_DISK)
-    classes, file_classes = schema_classes(mapping, timeline, budget)
-    file_classes = file_classes.persist(StorageLevel.MEMORY_AND_DISK)
-    cells = (
-        calibrated.join(mapping, ["file_id", "channel"])
-        .join(file_classes, "file_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    points = timeline.join(file_classes, "file_id")
-    frames = []
-    for k, names in enumerate(classes):
-        class_schema = [c for c in schema if c.name in names]
-        frames.append((
-            class_schema,
-            _pivot_types(cells.where(F.col("class_id") == k), points.where(F.col("class_id") == k), class_schema),
-        ))
-    return frames
-
-
-def wide_frame(
-    calibrated: DataFrame, timeline: DataFrame, schema: list[WideColumn], mapping: DataFrame,
-    budget: int = WIDTH_BUDGET,
-) -> DataFrame:
-    """One row per timeline point and one column per schema entry.
+def _spread(stream: DataFrame, schema: list[WideColumn]) -> DataFrame:
+    """The wide rows of a ``recording_stream``, all with the columns of ``schema``.
 
-    ``calibrated`` is the physical long table, ``timeline`` the distinct
-    (file_id, t) to keep (every point, even with only null signals). The
-    classes of ``wide_frames`` are unioned by name; columns a class lacks are
-    null.
+    A recording has few of the fleet's columns. Tasks therefore return them in blocks, the most common
+    ones together, and leave out the blocks of which a recording has none.
     """
-    frames = wide_frames(calibrated, timeline, schema, mapping, budget)
-    out = frames[0][1]
-    for _, frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out.select("file_id", "t", *[_quoted(c.name) for c in schema])
+    ordered = sorted(schema, key=lambda c: -c.channels)
+    blocks = [ordered[at : at + BLOCK_COLUMNS] for at in range(0, len(ordered), BLOCK_COLUMNS)]
+    names = [[c.name for c in block] for block in blocks]
+    shapes = [pa.struct([(f"c{i}", ARROW_TYPES[c.type]) for i, c in enumerate(block)]) for block in blocks]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step, item in wide_tables(batches, BATCH_CELLS // max(len(schema), 256)):
+            if step == "open":
+                header, own = item
+            elif step == "rows":
+                n = len(item)
+                columns = {name: item.column(i).combine_chunks() for i, name in enumerate(own.names) if i >= len(META_COLUMNS)}
+                arrays = [pa.repeat(pa.scalar(header["file_id"], pa.int64()), n), pa.repeat(pa.scalar(header["folder"][0].get("value"), pa.string()), n)]
+                arrays += [item.column(i).combine_chunks() for i in range(len(META_COLUMNS))]
+                arrays[5] = arrays[5].cast(pa.timestamp("us", tz="UTC"))
+                for block, shape in zip(names, shapes, strict=True):
+                    if columns.keys().isdisjoint(block):
+                        arrays.append(pa.nulls(n, pa.list_(shape)))
+                        continue
+                    held = [columns[name] if name in columns else pa.nulls(n, field.type) for name, field in zip(block, shape, strict=True)]
+                    rows = pa.StructArray.from_arrays(held, fields=list(shape))
+                    arrays.append(pa.ListArray.from_arrays(pa.array(range(n + 1), pa.int32()), rows))
+                yield pa.RecordBatch.from_arrays(arrays, names=["file_id", "output_name", *META_COLUMNS, *(f"b{k}" for k in range(len(blocks)))])
+
+    fixed = "file_id long, output_name string, vin string, ring_buffer string, file_index string, start_time timestamp, t double"
+    packed = [f"b{k} array<struct<{', '.join(f'c{i}: {c.type}' for i, c in enumerate(block))}>>" for k, block in enumerate(blocks)]
+    place = {c.name: f"b{k}[0].c{i}" for k, block in enumerate(blocks) for i, c in enumerate(block)}
+    wide = stream.mapInArrow(run, ", ".join([fixed, *packed]))
+    return wide.selectExpr("file_id", "output_name", *META_COLUMNS, *(f"{place[c.name]} AS {quoted(c.name)}" for c in schema))
 
 
 def align_signals(
     files: DataFrame, recordings: DataFrame, channels: DataFrame, value_labels: DataFrame, samples: DataFrame
 ) -> DataFrame:
-    """The wide aligned table: metadata, time and one sparse column per signal."""
-    columns = channel_columns(recordings, channels, value_labels, samples)
+    """The wide aligned table: metadata, time and one sparse column per signal of the fleet.
+
+    There is one row per timeline point, also where all signals are null.
+    """
+    columns = saved_table(channel_columns(recordings, channels, value_labels, samples), "columns")
     schema, mapping = wide_schema(columns)
-    calibrated = calibrate_samples(recordings, channels, value_labels, samples)
-    wide = wide_frame(calibrated, master_timeline(recordings, samples), schema, mapping)
-    meta = recording_meta(files, recordings).select("file_id", "vin", "ring_buffer", "file_index", "start_time",
-                                                   "output_name")
-    return wide.join(meta, "file_id", "left").select(
-        "file_id", "output_name", *META_COLUMNS, *[_quoted(c.name) for c in schema]
+    types = columns.sparkSession.createDataFrame([(c.name, c.type) for c in schema], "target string, type string")
+    own = F.array_sort(F.collect_set(F.struct(F.col("target").alias("name"), "type"))).alias("columns")
+    lists = mapping.join(types, "target").groupBy("file_id").agg(own)
+    headers = recording_meta(files, recordings).join(lists, "file_id", "left").select(
+        "file_id", F.array(F.struct(F.lit("output_name").alias("name"), F.col("output_name").alias("value"))).alias("folder"),
+        "vin", "ring_buffer", "file_index", F.unix_millis("start_time").alias("start_ms"), "columns",
+    )
+    has_number = F.col("int_value").isNotNull() | F.col("float_value").isNotNull()
+    cells = calibrate_samples(recordings, channels, value_labels, samples).join(mapping, ["file_id", "channel"]).where(
+        F.when(F.col("kind") == "text", F.col("text_value").isNotNull()).otherwise(has_number)
     )
+    return _spread(recording_stream(headers, master_timeline(recordings, samples), cells), schema)

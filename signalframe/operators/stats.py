@@ -542,7 +542,3 @@ SELECT file_id, vin, CAST(sum(nt) OVER (PARTITION BY vin ORDER BY start_time, fi
        AS trip_no
 FROM f
 """
-
-
-def keep_allowlisted(df: DataFrame, signal_lists: DataFrame) -> DataFrame:
-    return keep_signals(df, "channel", signal_lists, "allowlist")

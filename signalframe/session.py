@@ -12,7 +12,7 @@ import contextlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,6 +67,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to the shared folder, so that later uses don't compute them again."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, **settings: str):
     """Temporarily set session settings around an action, then restore them."""

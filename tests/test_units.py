@@ -141,9 +141,8 @@ def test_align_fill_and_anchor(spark):
     recs, chans, labels, samples = _fixture(spark)
     cal = S.calibrate_samples(recs, chans, labels, samples)
     timeline = S.master_timeline(recs, samples)
-    columns = AL.channel_columns(recs, chans, labels, samples)
-    schema, mapping = AL.wide_schema(columns)
-    wide = {r["t"]: (r["a"], r["b"]) for r in AL.wide_frame(cal, timeline, schema, mapping).collect()}
+    files = spark.createDataFrame([(1, "/landing/V1_R_F1.mf4")], "file_id long, path string")
+    wide = {r["t"]: (r["a"], r["b"]) for r in AL.align_signals(files, recs, chans, labels, samples).collect()}
     assert wide == {0.0: (10.0, None), 1.0: (None, 5), 2.0: (30.0, 6), 3.0: (None, 7)}
     anchored = AL.align_to_anchor(recs, chans, labels, samples)
     assert sorted({r["t"] for r in anchored.collect()}) == [0.0, 2.0]
@@ -175,9 +174,8 @@ def test_exact_times_int64_and_nan(spark):
     assert rows[("big", 0.3)]["int_value"] == big
     assert ("big", 0.1 + 0.2) in rows
     assert rows[("f", 5.0)]["float_value"] is None
-    columns = AL.channel_columns(recs, chans, labels, samples)
-    schema, mapping = AL.wide_schema(columns)
-    wide = AL.wide_frame(cal, S.master_timeline(recs, samples), schema, mapping)
+    files = spark.createDataFrame([(1, "/landing/V1_R_F1.mf4")], "file_id long, path string")
+    wide = AL.align_signals(files, recs, chans, labels, samples)
     assert wide.count() == 3
     assert {r["big"] for r in wide.collect()} == {big, 1, None}
 
