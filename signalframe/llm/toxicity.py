@@ -16,8 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,29 +57,37 @@ def terms(text: str) -> set[str]:
     return words | grams | {name for name, pattern in PATTERNS.items() if pattern.search(text)}
 
 
-def with_terms(marked: DataFrame, text_col: str = "text") -> DataFrame:
-    """``terms`` of each text and ``toxic``, whether it is marked 1."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [list(terms(text)) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"terms": pa.array(found, pa.list_(pa.string())), "toxic": batch["toxic"]})
-
-    rows = marked.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col("toxic") == 1).alias("toxic"))
-    return rows.mapInArrow(read, "terms array<string>, toxic boolean")
-
-
-def find_voters(marked: DataFrame) -> list[str]:
-    """All terms with a clear lead in toxic documents, clearest first. ``marked``: ``terms``, ``toxic``."""
-    total = marked.agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")).first()
-    counts = marked.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
-    )
+@dataclass
+class Sample:
+    """Which of the numbered ``terms`` each training document has: ``term[k]`` occurs in document ``doc[k]``."""
+
+    terms: list[str]
+    doc: np.ndarray
+    term: np.ndarray
+    toxic: np.ndarray
+
+    @classmethod
+    def read(cls, texts: list[str], toxic: list[bool]) -> Sample:
+        held = pa.array([sorted(terms(text)) for text in texts], pa.list_(pa.string()))
+        coded = held.flatten().dictionary_encode()
+        doc = np.repeat(np.arange(len(texts)), held.value_lengths().to_numpy())
+        return cls(coded.dictionary.to_pylist(), doc, coded.indices.to_numpy().astype(np.int64), np.array(toxic, bool))
+
+    def seen_in(self, docs: int) -> Sample:
+        """Only terms that occur in this many documents."""
+        kept = np.bincount(self.term, minlength=len(self.terms)) >= docs
+        number, held = np.cumsum(kept) - 1, kept[self.term]
+        return Sample([self.terms[k] for k in np.flatnonzero(kept)], self.doc[held], number[self.term[held]], self.toxic)
+
+
+def find_voters(sample: Sample) -> np.ndarray:
+    """Numbers of all terms with a clear lead in toxic documents."""
+    bad, good = (np.bincount(sample.term[sample.toxic[sample.doc] == kind], minlength=len(sample.terms)) for kind in (True, False))
+    n_bad = int(sample.toxic.sum())
     # What is surely more than chance: two standard deviations below the count.
-    sure = F.greatest(F.col("bad") - 2 * F.sqrt("bad"), F.lit(0)) / max(total.bad, 1)
-    lead = F.log((sure + 1e-4) / (F.col("good") / max(total.good, 1) + 1e-4))
-    best = counts.where((sure > 0) & (lead > 2)).orderBy(F.desc(sure * lead), "term")
-    return [row.term for row in best.collect()]
+    sure = np.maximum(bad - 2 * np.sqrt(bad), 0) / max(n_bad, 1)
+    lead = np.log((sure + 1e-4) / (good / max(len(sample.toxic) - n_bad, 1) + 1e-4))
+    return np.flatnonzero((sure > 0) & (lead > 2))
 
 
 def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int = 25) -> np.ndarray:
@@ -111,11 +117,61 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int
     return guess
 
 
+def label(sample: Sample, voters: np.ndarray) -> np.ndarray:
+    """Probability of toxicity for each training document, by the votes it holds."""
+    place = np.full(len(sample.terms), -1)
+    place[voters] = np.arange(len(voters))
+    held = place[sample.term] >= 0
+    votes = np.zeros((len(sample.toxic), len(voters)), np.uint8)
+    votes[sample.doc[held], place[sample.term[held]]] = 1
+    patterns, of, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    share = float(np.clip(sample.toxic.mean(), 1e-4, 0.5))
+    return posteriors(patterns.astype(float), counts.astype(float), share)[of.ravel()]
+
+
+def weigh(sample: Sample, chance: np.ndarray, penalty: float = 3e-4, rounds: int = 300) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression on probabilities, with most weights at zero.
+
+    Accelerated proximal gradient steps on standardised features; ``penalty`` is that of their absolute weights.
+    """
+    n, size = len(chance), len(sample.terms)
+    mean = np.bincount(sample.term, minlength=size) / n
+    scale = 1 / np.sqrt(np.maximum(mean * (1 - mean), 1 / n))
+
+    def odds(weights: np.ndarray) -> np.ndarray:
+        real = weights[:-1] * scale
+        return np.bincount(sample.doc, real[sample.term], n) - real @ mean + weights[-1]
+
+    loss = lambda z: float(np.mean(np.logaddexp(0, z) - chance * z))
+    weights, momentum, rate = np.zeros(size + 1), 1.0, 1.0
+    weights[-1] = np.log(max(chance.mean(), 1e-4) / max(1 - chance.mean(), 1e-4))
+    ahead, z = weights, odds(weights)
+    known = z
+    for _ in range(rounds):
+        off = (1 / (1 + np.exp(-z)) - chance) / n
+        slope = np.append((np.bincount(sample.term, off[sample.doc], size) - off.sum() * mean) * scale, off.sum())
+        while True:
+            new = ahead - slope * rate
+            new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - penalty * rate, 0)
+            step, reached = new - ahead, odds(new)
+            if loss(reached) <= loss(z) + slope @ step + step @ step / (2 * rate) + 1e-12:
+                break
+            rate /= 2
+        if (new - weights) @ (ahead - new) > 0:  # the momentum leads away from the minimum
+            momentum = 1.0
+        later = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        push = (momentum - 1) / later
+        ahead, z = new + push * (new - weights), reached + push * (reached - known)
+        weights, known, momentum = new, reached, later
+    real = weights[:-1] * scale
+    return float(weights[-1] - real @ mean), real
+
+
 @dataclass
 class Classifier:
     """Log-odds of toxicity for a text without terms, and what each term adds."""
 
-    start: float
+    start: float = -30.0
     weights: dict[str, float] = field(default_factory=dict)
 
     def probability(self, text: str) -> float:
@@ -123,40 +179,30 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(self.start + sum(map(self.weights.__getitem__, sorted(held))), -30, 30))))
 
 
+def learn(texts: list[str], toxic: list[bool]) -> Classifier:
+    """Train on marked texts. If no term tells toxic ones apart, none is found toxic."""
+    sample = Sample.read(texts, toxic).seen_in(SEEN)
+    voters = find_voters(sample)
+    if not len(voters):
+        return Classifier()
+    start, weights = weigh(sample, label(sample, voters))
+    return Classifier(start, {sample.terms[k]: float(weights[k]) for k in np.flatnonzero(weights)})
+
+
 def fit(marked: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
-    """Train on documents with a 0/1 column ``toxic``. If no term tells toxic ones apart, none is found toxic."""
+    """Train on documents with a 0/1 column ``toxic``, in one task on a sample of bounded size."""
     marked = marked.where("toxic is not null")
     share = min(1.0, TRAINING_ROWS / max(marked.count(), 1))
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = with_terms(marked.where(chosen), text_col).persist()
-    try:
-        voters = find_voters(sample)
-        if not voters:
-            return Classifier(-30.0)
-        voted = sample.withColumn("votes", F.array_sort(F.array_intersect("terms", F.lit(voters))))
-        patterns = voted.groupBy("votes").agg(F.count("*").alias("n"), F.count_if("toxic").alias("bad")).toPandas()
-        counts, place = patterns["n"].to_numpy(float), {term: k for k, term in enumerate(voters)}
-        votes = np.zeros((len(patterns), len(voters)))
-        for row, held in zip(votes, patterns["votes"], strict=True):
-            row[[place[term] for term in held]] = 1
-        start = float(np.clip(patterns["bad"].sum() / counts.sum(), 1e-4, 0.5))
-        chances = zip(patterns["votes"], posteriors(votes, counts, start), strict=True)
-        learned = sample.sparkSession.createDataFrame([(list(held), float(p)) for held, p in chances], "votes array<string>, p double")
-        soft = voted.join(learned, "votes").select(
-            "terms", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
-                                       F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight")))).alias("x")
-        ).select("terms", "x.*").where("weight > 0.001")
-        seen = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") >= SEEN)
-        known = sorted({row.term for row in seen.collect()} | set(voters))
-        features = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="features").setBinary(True)
-        ready = features.transform(soft).select("features", "label", "weight").persist()
-        trainer = LogisticRegression(weightCol="weight", regParam=3e-4, elasticNetParam=1.0, maxIter=30)
-        model = trainer.fit(ready)
-        ready.unpersist()
-        weights = model.coefficients.toArray()
-        return Classifier(float(model.intercept), {known[at]: float(weights[at]) for at in np.flatnonzero(weights)})
-    finally:
-        sample.unpersist()
+    sample = marked.where(chosen).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col("toxic") == 1).alias("toxic"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(pair for batch in batches for pair in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True))
+        model = learn([text for text, _ in rows], [toxic for _, toxic in rows])
+        yield pa.RecordBatch.from_pydict({"term": [None, *model.weights], "weight": [model.start, *model.weights.values()]})
+
+    found = {row.term: row.weight for row in sample.repartition(1).mapInArrow(train, "term string, weight double").collect()}
+    return Classifier(found.pop(None, -30.0), found)
 
 
 def toxicity(model: Classifier, text: Column | str = "text") -> Column:
