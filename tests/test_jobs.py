@@ -179,3 +179,8 @@ def test_align_signals_round_trips_to_calibrated_values(spark):
     ).where(F.col("v").isNotNull())
     assert stacked.count() == cal.count()
     assert stacked.agg(F.sum("s.v")).first()[0] == pytest.approx(cal.agg(F.sum("v")).first()[0])
+
+
+def test_text_channels_are_picked_before_samples_are_compared(spark):
+    plan = jobs.split_text_numeric(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[: plan.index("LeftSemi")]
