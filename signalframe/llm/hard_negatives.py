@@ -136,7 +136,8 @@ def _meet(anchors: DataFrame, tiles: DataFrame, search, schema: str) -> DataFram
                     arrays[name] = arrays[name].reshape(len(arrays[ids]), -1)
                 yield from search(**arrays)
 
-    return left.drop("ids").join(right, ["down", "across"]).drop("down", "across").mapInArrow(run, schema)
+    # The copies make both sides far larger than the files that Spark judges them by; a broadcast would fill the driver.
+    return left.drop("ids").join(right.hint("merge"), ["down", "across"]).drop("down", "across").mapInArrow(run, schema)
 
 
 def mine_hard_negatives(

@@ -53,3 +53,9 @@ def test_few_huge_and_no_vectors(spark):
     assert mine_hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
     assert mine_hard_negatives(table, F.col("vec_id") % 10 == 0).count() == 0
     assert mine_hard_negatives(table, F.col("vec_id") % 10 == 0, window=(0, 100)).count() == 2
+
+
+def test_tiles_are_not_gathered_in_the_driver(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 8], i % 2, "") for i in range(40)], SCHEMA)
+    plan = mine_hard_negatives(table, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
