@@ -219,3 +219,12 @@ def test_case_insensitive_names(spark):
     names = {r["channel"]: r["column_name"] for r in C.resolve_column_names(chans).collect()}
     assert names == {"Speed": "Speed", "speed": "speed__2"}
     assert AL._case_unique(["Speed", "speed", "x"]) == ["Speed", "speed__2", "x"]
+
+
+def test_first_samples_are_found_without_an_aggregate(spark):
+    """An aggregate over whole rows takes several times as long as a look at the row before."""
+    rows = [(1, "c", 2, 0.5, 7, None, None, True), (1, "c", 1, 0.5, 6, None, None, False), (1, "c", 1, 0.5, 6, None, None, False),
+            (1, "c", 3, 1.0, 8, None, None, True), (1, "d", 4, 0.5, 9, None, None, True), (2, "c", 5, 0.5, 1, None, None, True)]
+    firsts = S.dedupe_samples(spark.createDataFrame(rows, SAMPLE_SCHEMA))
+    assert sorted((r.file_id, r.channel, r.seq, r.raw_int) for r in firsts.collect()) == [(1, "c", 1, 6), (1, "c", 3, 8), (1, "d", 4, 9), (2, "c", 5, 1)]
+    assert "Aggregate" not in firsts._jdf.queryExecution().executedPlan().toString()
