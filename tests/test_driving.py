@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from frames import table_dir
+from signalframe.operators import driving
 from signalframe.operators.driving import marker_windows, signal_correlations, typical_operating_points
 from signalframe.operators.recordings import file_index_gaps
 from signalframe.plans import jobs
@@ -36,6 +37,18 @@ def test_typical_points_are_the_means_of_their_groups(spark):
     assert typical_operating_points(few.limit(0)).count() == 0
 
 
+def test_typical_points_are_found_on_cells(spark, monkeypatch):
+    """Every pass of the clustering reads its input, which must not grow with the driving."""
+    sizes, fit = [], driving.KMeans.fit
+    monkeypatch.setattr(driving.KMeans, "fit", lambda self, data: sizes.append(data.count()) or fit(self, data))
+    draw = np.random.default_rng(3)
+    speed, torque = draw.choice([1000.0, 3000.0], 5000) + draw.random(5000), draw.choice([10.0, 200.0], 5000) + draw.random(5000)
+    rows = [(1, name, float(t), None, float(v), None) for name, column in (("EngineRpm", speed), ("EngineTorqueNm", torque)) for t, v in enumerate(column)]
+    found = typical_operating_points(spark.createDataFrame(rows, CALIBRATED), k=4).collect()
+    assert max(sizes) < 100 and sum(row.seconds for row in found) == 4999
+    assert np.allclose(sorted((row.rpm, row.torque_nm) for row in found), [(1000.5, 10.5), (1000.5, 200.5), (3000.5, 10.5), (3000.5, 200.5)], atol=0.1)
+
+
 def test_typical_points_cover_all_driving(spark):
     root = table_dir("sf0.001")
     assert jobs.typical_operating_points(spark, root).count() <= 8
