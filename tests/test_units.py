@@ -6,8 +6,10 @@ All rows here are made up for the tests; they imitate decoded recordings.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from signalframe.functions import naming as N
 from signalframe.operators import align as AL
 from signalframe.operators import catalog as C
 from signalframe.operators import samples as S
+from signalframe.sources import dense_rows
+from signalframe.sources.wide_rows import wide_tables
 
 SAMPLE_SCHEMA = "file_id bigint, channel string, seq bigint, t double, raw_int bigint, raw_float double, raw_bytes binary, valid boolean"
 CHANNEL_SCHEMA = (
@@ -154,6 +158,34 @@ def test_align_fill_and_anchor(spark):
     assert [lin[(t, "a")] for t in (0.0, 1.0, 2.0, 3.0)] == [10.0, 20.0, 30.0, 30.0]
 
 
+def test_fill_sends_each_timeline_point_once(spark):
+    recs, chans, labels, samples = _fixture(spark)
+    cal, timeline = S.calibrate_samples(recs, chans, labels, samples), S.master_timeline(recs, samples)
+    for fill in (AL.fill_previous, AL.fill_linear):
+        assert "explode(" not in fill(cal, timeline)._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_fill_carries_values_over_pieces_of_a_recording(size):
+    header = json.dumps({"file_id": 1, "columns": [{"name": "a", "type": "string"}, {"name": "b", "type": "string"}]})
+    names = ["file_id", "kind", "t", "target", "int_value", "float_value", "text_value", "next_t", "next_value", "header"]
+    types = [pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.int64(), pa.float64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
+    rows = [(1, 0, None, None, None, None, None, None, None, header)]
+    for t in range(8):
+        rows.append((1, 1, float(t), None, None, None, None, None, None, None))
+        if t == 1:
+            rows.append((1, 2, 1.0, "a", None, 10.0, "x", 5.0, 50.0, None))
+        if t == 3:
+            rows.append((1, 2, 3.0, "a", 7, None, None, 5.0, 50.0, None))
+        if t == 5:
+            rows.append((1, 2, 5.0, "a", None, 50.0, None, None, None, None))
+    batches = [pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, types)], names=names) for row in rows]
+    got = [r for step, item in wide_tables(iter(batches), size, collector=dense_rows._Dense) if step == "rows" for r in item.to_pylist()]
+    a = {r["t"]: (r["int_value"], r["float_value"], r["text_value"]) for r in got if r["channel"] == "a"}
+    assert a == {0: (None, None, None), 1: (None, 10, "x"), 2: (None, 20, "x"), 3: (7, 30, "x"), 4: (7, 40, "x"), 5: (7, 50, "x"), 6: (7, 50, "x"), 7: (7, 50, "x")}
+    assert len(got) == 16 and all(r["float_value"] is None for r in got if r["channel"] == "b")
+
+
 def test_exact_times_int64_and_nan(spark):
     recs, chans, labels, _ = _fixture(spark)
     chans = spark.createDataFrame(
