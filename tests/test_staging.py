@@ -14,6 +14,7 @@ from signalframe.plans import jobs, stage
 from signalframe.plans.readback import read_staged_merged_job
 from signalframe.sources.recording_writer import NULL_PARTITION, partition_value
 from signalframe.sources.tables import FleetTables
+from signalframe.streaming import landing
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -77,5 +78,25 @@ def test_merged_read_has_every_row(spark, root):
     assert read_staged_merged_job(spark, root).count() == rows
 
 
+def test_merged_read_is_one_scan(spark, root):
+    plan = read_staged_merged_job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("binaryFile") == 1 and "Union" not in plan and "FileScan parquet" not in plan
+
+
+def test_columns_are_listed_once(spark, root, scratch_dir, monkeypatch):
+    saved, save = [], stage.saved_table
+    monkeypatch.setattr(stage, "saved_table", lambda df, name: saved.append(name) or save(df, name))
+    stage.stage_recordings_quarantine(spark, root, scratch_dir)
+    assert saved.count("columns") == 1
+
+
+def test_arriving_recordings_are_searched_by_statistics(spark, root):
+    t = FleetTables(spark, root)
+    some = t.recordings.select("file_id").orderBy("file_id").limit(3)
+    near = landing._near(t, some).samples
+    assert "PushedFilters: [In(file_id" in near._jdf.queryExecution().toString()
+    assert near.count() == t.samples.join(some, "file_id", "left_semi").count()
+
+
 def test_empty_partition_values_are_null_ones():
     assert partition_value("") == partition_value(None) == NULL_PARTITION and partition_value("a:b") == "a%3Ab"
