@@ -9,6 +9,7 @@ from signalframe.operators.catalog import decoded_channels
 from signalframe.operators.recordings import MF4_FILES_SQL, decoded, output_names
 from signalframe.operators.samples import distinct_samples
 from signalframe.operators.signals import signal_table
+from signalframe.session import saved_table
 
 
 def channel_unit_conflicts(recordings: DataFrame, channels: DataFrame, channel_ranges: DataFrame) -> DataFrame:
@@ -109,19 +110,22 @@ def compare_resent_uploads(files: DataFrame, recordings: DataFrame, samples: Dat
     """Each upload against the first one with the same output name, sample by sample.
 
     Samples match by channel and ``seq``. What only the first upload has follows from the counts, so
-    its samples are joined once for all later uploads.
+    its samples are joined once for all later uploads. The list of uploads to compare is saved first and
+    sent to every task, so that samples of other recordings are dropped before any shuffle.
     """
     named = output_names(files).where("duplicate").select("file_id", "output_name")
     uploads = named.join(files.select("file_id", "modified_at"), "file_id").join(decoded(recordings), "file_id", "left_semi")
     first = uploads.groupBy("output_name").agg(F.min(F.struct("modified_at", "file_id"))["file_id"].alias("first_file_id"))
     pairs = uploads.join(first, "output_name").where("file_id != first_file_id").select("file_id", "first_file_id", "output_name")
+    pairs = saved_table(pairs, "resent")
+    compared = pairs.select(F.explode(F.array("file_id", "first_file_id")).alias("file_id")).distinct()
     value = F.struct("t", "raw_int", "raw_float", "raw_bytes", "valid")
-    rows = distinct_samples(samples).select("file_id", "channel", "seq", value.alias("value"))
+    rows = distinct_samples(samples.join(F.broadcast(compared), "file_id", "left_semi")).select("file_id", "channel", "seq", value.alias("value"))
     originals = rows.join(pairs.select(F.col("first_file_id").alias("file_id")), "file_id", "left_semi").withColumnsRenamed(
         {"file_id": "first_file_id", "value": "original"}
     )
     sizes = originals.groupBy("first_file_id").agg(F.count("*").alias("n_first"))
-    met = rows.join(pairs, "file_id").join(originals, ["first_file_id", "channel", "seq"], "left")
+    met = rows.join(F.broadcast(pairs), "file_id").join(originals, ["first_file_id", "channel", "seq"], "left")
     counts = met.groupBy("file_id").agg(
         F.count_if(F.col("original").isNotNull() & F.col("value").eqNullSafe(F.col("original"))).alias("equal"),
         F.count_if(F.col("original").isNotNull() & ~F.col("value").eqNullSafe(F.col("original"))).alias("different"),
