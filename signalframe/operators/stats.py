@@ -388,13 +388,17 @@ FROM sp ASOF LEFT JOIN lat la ON la.file_id = sp.file_id AND la.t <= sp.t
 
 
 def state_intervals(channels: DataFrame, value_labels: DataFrame, samples: DataFrame) -> DataFrame:
-    """Runs of an unchanged raw state code of value-to-text channels, with labels."""
+    """Runs of an unchanged raw state code of value-to-text channels, with labels.
+
+    The names of such channels are sent to every task, which drops most samples before any shuffle.
+    """
     states = (
         distinct_channels(channels)
         .where((F.col("conv_type") == 7) & F.col("raw_kind").isin("u", "i"))
         .select("file_id", "channel")
     )
-    rows = dedupe_samples(samples.join(states, ["file_id", "channel"], "left_semi")).select(
+    named = samples.join(F.broadcast(states.select("channel").distinct()), "channel", "left_semi")
+    rows = dedupe_samples(named.join(states, ["file_id", "channel"], "left_semi")).select(
         "file_id", "channel", "t", "raw_int"
     )
     w = Window.partitionBy("file_id", "channel").orderBy("t")
