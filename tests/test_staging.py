@@ -62,6 +62,13 @@ def test_swapped_datasets_swap_the_counts(spark, root):
     assert sum(map(sum, one.values())) == sum(row.signal_columns + 5 for row in written)
 
 
+def test_halves_are_written_in_one_pass(spark, root, monkeypatch):
+    passes, write = [], stage.write_named
+    monkeypatch.setattr(stage, "write_named", lambda *args: passes.append(args) or write(*args))
+    left, _ = stage.stage_halves(spark, root, before="1970-01-01 00:00:00+00:00")
+    assert len(passes) == 1 and stage.parquet_files(spark, left).count() == 0
+
+
 def test_wide_rows_hold_every_calibrated_value(spark, root):
     wide = jobs.align_signals(spark, root)
     t = FleetTables(spark, root)
