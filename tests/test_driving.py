@@ -75,3 +75,17 @@ def test_correlations_of_points_that_two_signals_share(spark):
     assert sorted((row.signal_a, row.signal_b, row.n_points, row.correlation and round(row.correlation, 9)) for row in found) == [
         ("A", "B", 4, -1), ("A", "C", 1, None), ("B", "C", 1, None)
     ]
+
+
+def test_only_overlapping_recordings_are_stitched_by_time(spark):
+    names = [(i, f"/landing/ZV00000{v}_Data1_F00{i}_2024-02-01_17-00-49.mf4") for i, v in ((1, 1), (2, 1), (3, 1), (4, 2), (5, 2))]
+    files = spark.createDataFrame([(i, path, 1, None) for i, path in names], "file_id long, path string, size_bytes long, modified_at timestamp")
+    starts = {1: 0, 2: 5, 3: 100, 4: 0, 5: 50}
+    recordings = spark.createDataFrame([(i, s) for i, s in starts.items()] + [(5, 50)], "file_id long, s long").selectExpr("file_id", "timestamp_seconds(s) AS start_time")
+    times = [0.0, 1e-7, 1.0, 5.0]
+    samples = spark.createDataFrame([(i, t) for i in starts for t in times], "file_id long, t double")
+    separate = driving.separate_recordings(files, recordings, samples)
+    assert sorted(row.file_id for row in separate.collect()) == [3, 4]
+    rows = samples.join(separate, "file_id").selectExpr("file_id", "'a' AS channel", "t", "CAST(t AS long) AS int_value", "t AS float_value", "CAST(NULL AS string) AS text_value")
+    placed = driving.place_separate_series(files, recordings, rows)
+    assert placed.count() == 6 and sorted(placed.collect()) == sorted(driving.stitch_vehicle_series(files, recordings, rows).collect())
